@@ -19,7 +19,17 @@ _CHUNK = "__chunk"
 
 
 def _chunked(df: DataFrame, key: str, order: list[Column], chunks: int) -> DataFrame:
-    return df.repartitionByRange(chunks, F.col(key), *order).withColumn(_CHUNK, F.spark_partition_id())
+    """Cut rows into ``chunks`` consecutive ranges of (key, order) and tag each row with its chunk.
+
+    Range boundaries come from sampling, so a recomputation could cut
+    differently; the tagged rows are therefore checkpointed (reliably, to the
+    shared checkpoint folder) and every later branch reads the same chunks.
+    """
+    from conveyor.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    tagged = df.repartitionByRange(chunks, F.col(key), *order).withColumn(_CHUNK, F.spark_partition_id())
+    return tagged.checkpoint(eager=True)
 
 
 def sequence_neighbours(

@@ -39,6 +39,8 @@ def _norm(v, places):
         return v
     if isinstance(v, int):
         return v
+    if hasattr(v, "asDict"):
+        return tuple(sorted((str(k), _norm(x, places)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x, places)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
