@@ -46,6 +46,8 @@ def register_step(kind: str, name: str, run: Callable, required=(), defaults=Non
 
 
 def _resolve(kind: str, name: str) -> Step | None:
+    if not _STEPS:
+        importlib.import_module("conveyor.plans.steps")
     step = _STEPS.get((kind, name.lower()))
     if step is not None:
         return step
@@ -132,6 +134,18 @@ def apply_computed(df: DataFrame, computed: dict[str, str]) -> DataFrame:
     return df.withColumns({name: F.expr(expr) for name, expr in computed.items()})
 
 
+def _consumers(spec: dict, name: str) -> int:
+    """How many later steps read the named table (by name, or inside SQL text)."""
+    word = re.compile(r"\b" + re.escape(name) + r"\b")
+    n = 0
+    for opts in (spec.get("transform") or []) + spec["sink"]:
+        if opts.get("source_table_name") == name:
+            n += 1
+        elif isinstance(opts.get("sql"), str) and word.search(opts["sql"]):
+            n += 1
+    return n
+
+
 @dataclass
 class JobResult:
     tables: dict[str, DataFrame]
@@ -178,13 +192,9 @@ def run_job(spark: SparkSession, spec, variables: dict | None = None) -> JobResu
         src = tables[opts["source_table_name"]] if opts.get("source_table_name") else current
         current = publish(step.run(spark, src, {**step.defaults, **opts}), opts)
     sinks = spec["sink"]
-    use: dict[int, int] = {}
-    for opts in sinks:
-        target = tables[opts["source_table_name"]] if opts.get("source_table_name") else current
-        use[id(target)] = use.get(id(target), 0) + 1
     persisted = []
-    for df in {id(t): t for t in list(tables.values()) + [current]}.values():
-        if df is not None and use.get(id(df), 0) > 1:
+    for name, df in tables.items():
+        if _consumers(spec, name) > 1:
             df.persist()
             persisted.append(df)
     outputs = []
