@@ -274,17 +274,28 @@ def orders_price_band_join(spark: SparkSession, base_dir: str, bands: list[tuple
 
 
 def orders_rank_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per user: row number, rank, dense rank and quartile of orders by amount (NULLs last)."""
+    """Per user: row number, rank, dense rank and quartile of orders by amount (NULLs last).
+
+    No step sends one user's orders to one task: row numbers come from the
+    chunked ordered scan; rank and dense rank from a chunked running count over
+    the distinct (user, amount) groups; the quartile needs the user's order
+    count, joined back by user (AQE splits a hot user's partition).
+    """
     o = orders(spark, base_dir).select("order_id", "user_id", "amount")
-    by_amount = Window.partitionBy("user_id").orderBy(F.desc_nulls_last("amount"))
-    by_row = Window.partitionBy("user_id").orderBy(F.desc_nulls_last("amount"), F.asc("order_id"))
-    return o.select(
-        "order_id", "user_id", "amount",
-        F.row_number().over(by_row).alias("row_num"),
-        F.rank().over(by_amount).alias("rnk"),
-        F.dense_rank().over(by_amount).alias("dense_rnk"),
-        F.ntile(4).over(by_row).alias("quartile"),
+    rows = sequence_neighbours(o, "user_id", [F.desc_nulls_last("amount"), F.asc("order_id")], "amount")
+    groups = o.groupBy("user_id", "amount").agg(F.count(F.lit(1)).alias("cnt"))
+    ranked = sequence_neighbours(groups, "user_id", [F.desc_nulls_last("amount")], "amount", sum_col="cnt")
+    ranked = ranked.select(
+        F.col("user_id").alias("g_user"), F.col("amount").alias("g_amount"),
+        (F.col("run_sum") - F.col("cnt") + 1).cast("int").alias("rnk"), F.col("seq").cast("int").alias("dense_rnk"),
     )
+    sizes = groups.groupBy(F.col("user_id").alias("s_user")).agg(F.sum("cnt").alias("n"))
+    j = rows.join(ranked, (rows.user_id == ranked.g_user) & rows.amount.eqNullSafe(ranked.g_amount)).join(sizes, rows.user_id == sizes.s_user)
+    rn, n = F.col("seq"), F.col("n")
+    q, r = F.floor(n / 4), n % 4
+    big = r * (q + 1)
+    tile = F.when(rn <= big, F.floor((rn - 1) / (q + 1)) + 1).otherwise(r + F.floor((rn - big - 1) / q) + 1)
+    return j.select("order_id", "user_id", "amount", rn.cast("int").alias("row_num"), "rnk", "dense_rnk", tile.cast("int").alias("quartile"))
 
 
 def running_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
