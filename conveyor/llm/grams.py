@@ -44,13 +44,23 @@ def _powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_ROOT, PIECE + 8), _powers(_ROOT_INVERSE, PIECE + 8)
 
 
-def word_hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of every word (run of bytes other than ASCII white space)."""
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit polynomial hash of every word (run of bytes other than ASCII white space), and where it starts."""
     solid = np.concatenate([[False], (data != 32) & ((data < 9) | (data > 13)), [False]])
     edges = np.flatnonzero(solid[1:] != solid[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * _UP[: len(data)])])
-    return (sums[ends] - sums[starts]) * _DOWN[starts]
+    return (sums[ends] - sums[starts]) * _DOWN[starts], starts
+
+
+_PLACES = 256 * np.arange(8)
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
+
+
+def count_bits(hashes: np.ndarray) -> np.ndarray:
+    """For each of 64 bits, lowest first, in how many of the hashes it is set; counted by byte value."""
+    values = np.bincount((hashes.view(np.uint8).reshape(-1, 8) + _PLACES).ravel(), minlength=2048)
+    return np.einsum("pv,vb->pb", values.reshape(8, 256), _BITS).ravel()
 
 
 def count_grams(

@@ -24,7 +24,7 @@ def _grams(text: str | None) -> Iterator[np.ndarray]:
     """Runs of three bytes, then pairs of words; a word's repetition is the same pair whatever the word."""
     for data in pieces(text, 2):
         yield byte_grams(data, 3)
-        words = word_hashes(data)
+        words, _ = word_hashes(data)
         pairs = (words[1:] - words[:-1]) * np.uint64(0x9E3779B97F4A7C15)
         yield (pairs >> np.uint64(48)).astype(np.uint32) + np.uint32(BUCKETS)
 

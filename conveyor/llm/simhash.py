@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from conveyor.llm.components import component_labels
+from conveyor.llm.grams import count_bits
 from conveyor.session import checkpoint_root
 from conveyor.sources.tables import read_table
 
 SEED = 42
 SPLIT_BITS = 6
-_PLACES = 256 * np.arange(8)
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
 def simhash(text: str | None, shingle: int = 3, at_once: int = 1 << 16) -> int:
@@ -37,13 +36,11 @@ def simhash(text: str | None, shingle: int = 3, at_once: int = 1 << 16) -> int:
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return 0
-    total, counts = max(1, len(words) - shingle + 1), np.zeros(2048, np.int64)
+    total, ones = max(1, len(words) - shingle + 1), np.zeros(64, np.int64)
     for start in range(0, total, at_once):
         part = words[start : start + at_once + shingle - 1]
         shingles = map(b" ".join, zip(*(part[i:] for i in range(min(shingle, len(words))))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-        counts += np.bincount((hashes.view(np.uint8).reshape(-1, 8) + _PLACES).ravel(), minlength=2048)
-    ones = np.einsum("pv,vb->pb", counts.reshape(8, 256), _BITS).ravel()
+        ones += count_bits(np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8"))
     return int.from_bytes(np.packbits(2 * ones > total, bitorder="little").tobytes(), "little")
 
 
