@@ -43,6 +43,8 @@ def _grams(text: str | None) -> Iterator[np.ndarray]:
 
 def codebook(n: int) -> np.ndarray:
     """``n`` codewords that differ in many bits: every split of the languages in two for up to 5, else the best of random ones."""
+    if n < 2:
+        return np.ones((n, 0), np.float32)
     if n <= 5:
         splits = [s for s in product((1, -1), repeat=n) if s[0] == 1 and -1 in s]
         return np.array(splits, np.float32).T.reshape(n, -1)
