@@ -101,7 +101,7 @@ def request_latency_percentiles_approx(spark: SparkSession, base_dir: str, accur
     """Approximate p50/p95/p99 latency per day and method (rank error at most 1/accuracy of the group)."""
     parsed = distinct_lines(parse_access_lines(read_table(spark, base_dir, "log_lines")))
     ok = parsed.where(F.col("latency_ms").rlike(r"^[0-9]+$")).select(
-        F.col("dt").alias("day"), F.upper("method").alias("method"), F.col("latency_ms").cast("bigint").alias("lat")
+        F.col("dt").alias("day"), F.upper("method").alias("method"), F.col("latency_ms").try_cast("bigint").alias("lat")
     )
     pct = F.percentile_approx("lat", [0.5, 0.95, 0.99], accuracy)
     agg = ok.groupBy("day", "method").agg(F.count(F.lit(1)).alias("n"), pct.alias("p"))

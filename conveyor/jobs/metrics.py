@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conveyor.functions.times import parse_auto_time
 from conveyor.operators.shaping import to_line_points
+from conveyor.session import scratch_path
 from conveyor.sources.tables import read_table
 
 
@@ -27,7 +28,10 @@ def metrics_to_druid_rows(spark: SparkSession, base_dir: str, fallback: str = "2
     """Segment-store rows: text time parsed (ISO or epoch ms) with a fallback, minute precision, hour segments."""
     p = _points(spark, base_dir)
     ts = F.date_trunc("minute", F.coalesce(parse_auto_time("time_text"), F.to_timestamp(F.lit(fallback))))
-    return p.select(ts.alias("ts"), F.date_trunc("hour", ts).alias("segment"), "measurement", "host", "region", "value")
+    rows = p.select(ts.alias("ts"), "measurement", "host", "region", "value", F.date_trunc("hour", ts).alias("segment"))
+    path = scratch_path(spark, "metric-segments")
+    write_segments(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select("ts", "segment", "measurement", "host", "region", "value")
 
 
 def write_segments(rows: DataFrame, path: str) -> None:
@@ -84,7 +88,7 @@ WITH t AS (
   SELECT *, CASE
     WHEN regexp_full_match(time_text, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})?')
       THEN TRY_CAST(CAST(replace(time_text, 'T', ' ') AS TIMESTAMPTZ) AS TIMESTAMP)
-    WHEN regexp_full_match(time_text, '\\d{1,18}') THEN make_timestamp(CAST(time_text AS BIGINT) * 1000)
+    WHEN regexp_full_match(time_text, '\\d{1,14}') THEN make_timestamp(CAST(time_text AS BIGINT) * 1000)
   END AS parsed FROM metric_points
 )
 SELECT date_trunc('minute', coalesce(parsed, TIMESTAMP '2024-03-01 00:00:00')) AS ts,

@@ -19,6 +19,7 @@ from conveyor.operators.windows import sequence_neighbours
 from conveyor.session import scratch_path
 from conveyor.sinks.files import write_files
 from conveyor.sources.files import read_files
+from conveyor.sinks.stores import load_checked
 from conveyor.sources.tables import read_table
 
 ORDER_COLUMNS = [
@@ -208,17 +209,17 @@ def orders_shard_bulk_files(spark: SparkSession, base_dir: str, weights: tuple[i
 
 
 def orders_delimited_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Encode orders as tab-delimited lines with \\N for NULL, ready for batched stream loads."""
+    """Load orders as tab-delimited lines with \\N for NULL, in checked batches; returns the loaded lines."""
     cols = [c for c in ORDER_COLUMNS if c != "items"]
     src = orders(spark, base_dir)
-    return src.select("order_id", encode_delimited(src, cols, "\t").alias("line"))
+    return load_checked(src.select("order_id", encode_delimited(src, cols, "\t").alias("line")), scratch_path(spark, "delimited-load"))
 
 
 def orders_json_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Encode orders as JSON objects with every value a string (NULL as null), for batched loads."""
+    """Load orders as JSON objects with every value a string (NULL as null), in checked batches; returns the loaded objects."""
     cols = [c for c in ORDER_COLUMNS if c != "items"]
     src = orders(spark, base_dir)
-    return src.select("order_id", encode_json_strings(src, cols).alias("doc"))
+    return load_checked(src.select("order_id", encode_json_strings(src, cols).alias("doc")), scratch_path(spark, "json-load"))
 
 
 def orders_wide_column_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,13 +233,6 @@ def orders_add_prefixed_uuid(spark: SparkSession, base_dir: str, prefix: str = "
     return add_prefixed_uuid(orders(spark, base_dir).select("order_id"), "row_uuid", prefix)
 
 
-def orders_partitioned_database_read(spark: SparkSession, base_dir: str, lower: int | None = None, upper: int | None = None, parallelism: int = 4) -> DataFrame:
-    """Read orders in 2 x parallelism ranges of ``user_id``; missing bounds come from MIN/MAX."""
-    from conveyor.sources.jdbc import read_ranges
-
-    return read_ranges(orders(spark, base_dir), "user_id", lower, upper, parallelism).select(*ORDER_COLUMNS)
-
-
 # ---------------------------------------------------------------- joins, aggregates, windows
 
 
@@ -332,9 +326,9 @@ def orders_revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day and product: occurrences in item arrays and distinct orders containing it."""
-    o = orders(spark, base_dir).select("order_id", "bi_dt", F.explode("items").alias("item"))
-    per_order = o.groupBy("bi_dt", "item", "order_id").agg(F.count(F.lit(1)).alias("k"))
-    return per_order.groupBy("bi_dt", "item").agg(F.sum("k").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("orders"))
+    o = orders(spark, base_dir).select("bi_dt", "items", F.explode(F.array_distinct("items")).alias("item"))
+    repeats = F.size(F.filter("items", lambda x: x.eqNullSafe(F.col("item"))))
+    return o.groupBy("bi_dt", "item").agg(F.sum(repeats).cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("orders"))
 
 
 ORDER_LINE_FIELDS = ["name", "age", "city", "amount", "order_time"]
@@ -346,11 +340,11 @@ def typed_order_lines(df: DataFrame) -> DataFrame:
     from conveyor.functions.text import java_trim
 
     p = [java_trim(F.get(parts, i)) for i in range(5)]
-    amount = F.when(p[3].rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), p[3].cast("decimal(18,2)"))
+    amount = F.when(p[3].rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), p[3].try_cast("decimal(18,2)"))
     return df.select(
         "kafka_partition", "msg_offset",
         p[0].alias("name"),
-        F.when(p[1].rlike(r"^[+-]?\d{1,10}$"), p[1].cast("int")).alias("age"),
+        F.when(p[1].rlike(r"^[+-]?\d{1,10}$"), p[1].try_cast("int")).alias("age"),
         p[2].alias("city"),
         amount.alias("amount"),
         F.when(p[4].rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"), F.try_to_timestamp(p[4], F.lit("yyyy-MM-dd'T'HH:mm:ss"))).alias("order_ts"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conveyor.functions.json import is_json_object
 from conveyor.operators.json import json_nested, json_records
 from conveyor.sources.schemas import declared_schema
 from conveyor.sources.tables import read_table
@@ -17,20 +18,19 @@ def _profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_docs_json_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replace the raw profile table by records parsed with Spark's JSON reader (schema inferred).
+    """Replace the raw profile table by records parsed with a declared schema.
 
-    Unparsable payloads give a row with ``_corrupt_record``; NULL payloads give none.
+    A payload that is not a JSON object, blank ones included, gives a row with
+    ``_corrupt_record``; NULL payloads give none.
     """
-    recs = json_records(_profiles(spark, base_dir).select("raw_message"), "raw_message")
-    names = set(recs.columns)
+    raw = _profiles(spark, base_dir).where("raw_message IS NOT NULL").select("raw_message")
+    ok = is_json_object("raw_message")
+    parsed = raw.select("raw_message", ok.alias("ok"), F.from_json("raw_message", PROFILE_RECORD_SCHEMA).alias("r"))
+    fields = [F.when(F.col("ok"), F.col(f"r.{name}")).alias(name) for name in ("uid", "name", "age", "addrs")]
+    return parsed.select(*fields, F.when(~F.col("ok"), F.col("raw_message")).alias("_corrupt_record"))
 
-    def col(name, dtype):
-        return (F.col(name) if name in names else F.lit(None)).cast(dtype).alias(name)
 
-    return recs.select(
-        col("uid", "bigint"), col("name", "string"), col("age", "string"),
-        col("addrs", "struct<city: string, country: string>"), col("_corrupt_record", "string"),
-    )
+PROFILE_RECORD_SCHEMA = "uid bigint, name string, age string, addrs struct<city: string, country: string>"
 
 
 def profile_docs_json_nested(spark: SparkSession, base_dir: str) -> DataFrame:

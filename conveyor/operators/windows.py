@@ -5,9 +5,9 @@ of the rows then becomes one huge task.  Here the rows are range-partitioned on
 (key, order columns), so a hot key is cut into many consecutive chunks, and
 each chunk is processed by its own task.  Values that depend on rows of
 earlier chunks (sequence numbers, running sums, the previous and next rows)
-are corrected from a per-chunk summary holding only the chunk's first and last
-key: at most two rows per chunk, so its size is bounded by the number of
-chunks and it is safe to broadcast.
+are corrected from a per-chunk summary of the chunk's first and last key: at
+most two rows per chunk, each with at most ``lookback`` squared values from the
+chunks before it, since every one of these holds a row of the key.
 """
 
 from __future__ import annotations
@@ -91,9 +91,9 @@ def sequence_neighbours(
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off_n"),
         *([F.sum("__s").over(before).alias("__off_s")] if sum_col else []),
         F.lead("__first_v", 1).over(kw).alias("__next_chunk_first"),
-        F.flatten(F.collect_list("__tail").over(before)).alias("__prev_tail"),
+        F.flatten(F.collect_list("__tail").over(kw.rowsBetween(-lookback, -1))).alias("__prev_tail"),
     )
-    out = data.join(F.broadcast(summary), [_CHUNK, key], "left")
+    out = data.join(summary, [_CHUNK, key], "left")
     prev_tail = F.coalesce(F.col("__prev_tail"), F.array())
     n_tail = F.size(prev_tail)
     res = {

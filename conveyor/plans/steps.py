@@ -32,13 +32,13 @@ def _hive_source(spark, o):
 def _inline_source(spark, o):
     from conveyor.sources.generators import inline_rows
 
-    return inline_rows(spark, o.get("rows"))
+    return inline_rows(spark, o["rows"])
 
 
 def _mock_source(spark, o):
     from conveyor.sources.generators import mock_rows
 
-    return mock_rows(spark, o.get("mock_data_schema"), int(o.get("mock_data_size", 300)), int(o.get("seed", 0)))
+    return mock_rows(spark, o["mock_data_schema"], int(o.get("mock_data_size", 300)), int(o.get("seed", 0)))
 
 
 def _split(spark, df, o):

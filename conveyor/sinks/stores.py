@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,31 @@ def load_in_batches(
     df.select(column).foreachPartition(run)
 
 
+def _append_rows(rows: DataFrame, path: str, batch_rows: int) -> None:
+    rows.write.mode("append").option("maxRecordsPerFile", batch_rows).parquet(path)
+
+
+def load_checked(rows: DataFrame, path: str, batch_rows: int = 5000, retries: int = 1, write: Callable[[DataFrame, str, int], None] = _append_rows) -> DataFrame:
+    """Load rows into ``path`` in batches of at most ``batch_rows`` and return what was loaded.
+
+    Each batch's loaded rows are counted.  Batches that came short are loaded again, up to
+    ``retries`` times, each try into a folder of its own; then :class:`LoadError` fails the job.
+    """
+    columns, spark = rows.columns, rows.sparkSession
+    left = rows.withColumn("__batch", F.expr(f"monotonically_increasing_id() DIV {batch_rows}")).checkpoint()
+    loaded = []
+    for attempt in range(retries + 1):
+        write(left, f"{path}/try-{attempt}", batch_rows)
+        got = spark.read.schema(left.schema).parquet(f"{path}/try-{attempt}")
+        counts = got.groupBy("__batch").agg(F.count("*").alias("got"))
+        short = left.groupBy("__batch").agg(F.count("*").alias("n")).join(counts, "__batch", "left").where("got IS NULL OR got <> n").select("__batch").checkpoint()
+        loaded.append(got.join(short, "__batch", "left_anti").select(*columns))
+        if short.isEmpty():
+            return reduce(DataFrame.union, loaded)
+        left = left.join(short, "__batch", "left_semi").checkpoint()
+    raise LoadError(f"{short.count()} batches came short after {retries + 1} attempts")
+
+
 KV_TYPES = ("KV", "HASH", "SET", "ZSET", "LIST")
 
 

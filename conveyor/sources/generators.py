@@ -9,14 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Placeholder content for generated test tables.
-DEFAULT_LINES = ["Hello world", "Hello spark", "Hello stream"]
-DEFAULT_NAMES = ["Ada", "Grace", "Linus"]
-
-
-def inline_rows(spark: SparkSession, rows: list[str] | None = None) -> DataFrame:
-    """A small fixed ``raw_message`` table (the rows are an option)."""
-    return spark.createDataFrame([(r,) for r in (rows or DEFAULT_LINES)], "raw_message string")
+def inline_rows(spark: SparkSession, rows: list[str]) -> DataFrame:
+    """The given lines as a ``raw_message`` table."""
+    return spark.createDataFrame([(r,) for r in rows], "raw_message string")
 
 
 def _unit(seed: int, name: str) -> Column:
@@ -58,12 +53,8 @@ def _column(spec: dict, seed: int) -> Column:
     return F.substring(F.sha2(F.concat_ws(":", F.col("id").cast("string"), F.lit(seed), F.lit(name)), 256), 1, length)
 
 
-def mock_rows(spark: SparkSession, schema: list[dict] | None = None, size: int = 300, seed: int = 0) -> DataFrame:
-    """``size`` generated rows following ``[{name, type, mock_config}]`` (default columns name, age)."""
-    schema = schema or [
-        {"name": "name", "type": "string", "mock_config": {"seeds": DEFAULT_NAMES}},
-        {"name": "age", "type": "int", "mock_config": {"int_range": [1, 100]}},
-    ]
+def mock_rows(spark: SparkSession, schema: list[dict], size: int = 300, seed: int = 0) -> DataFrame:
+    """``size`` generated rows following ``[{name, type, mock_config}]``."""
     base = spark.range(size)
     return base.select(*[_column(s, seed).alias(s["name"]) for s in schema])
 

@@ -185,7 +185,7 @@ FROM e GROUP BY 1, 2, 3
 
 STREAM_RUNNING_COUNTS_SQL = f"""
 SELECT msg_key, count(*) AS messages,
-  count(*) FILTER (WHERE topic IN ('app_events', 'profile_docs') AND coalesce(json_type(vj) <> 'OBJECT', true)) AS bad_payloads,
+  count(*) FILTER (WHERE topic IN ('app_events', 'profile_docs') AND vj IS NULL) AS bad_payloads,
   max(broker_ts) AS last_broker_ts
 FROM {_OBJ_CTE} GROUP BY msg_key
 """

@@ -5,11 +5,13 @@ from conveyor.streaming.sources import generated_lines, generated_rows
 
 
 def test_mock_rows_repeatable_and_in_range(spark):
-    a = mock_rows(spark, size=300, seed=3)
-    b = mock_rows(spark, size=300, seed=3).repartition(7)
+    names = ["one", "two"]
+    schema = [{"name": "name", "type": "string", "mock_config": {"seeds": names}}, {"name": "age", "type": "int", "mock_config": {"int_range": [1, 100]}}]
+    a = mock_rows(spark, schema, size=300, seed=3)
+    b = mock_rows(spark, schema, size=300, seed=3).repartition(7)
     assert sorted(a.collect()) == sorted(b.collect())
     rows = a.collect()
-    assert len(rows) == 300 and all(1 <= r.age <= 100 and r.name in ("Ada", "Grace", "Linus") for r in rows)
+    assert len(rows) == 300 and all(1 <= r.age <= 100 and r.name in names for r in rows)
     seq = sequence_rows(spark, 1, 10, {"n": {"kind": "sequence"}, "r": {"min": 5, "max": 6}}).collect()
     assert [r.n for r in sorted(seq)] == list(range(1, 11)) and all(5 <= r.r <= 6 for r in seq)
 

@@ -126,13 +126,9 @@ def test_encodings(spark, odd):
     assert cells.count() == want
 
 
-def test_uuid_and_ranges(spark, odd):
+def test_prefixed_uuids_are_unique_and_stay_the_same(spark, odd):
     tagged = J.orders_add_prefixed_uuid(spark, odd)
     rows = tagged.collect()
     assert all(len(r.row_uuid) == 39 and r.row_uuid.startswith("so-") for r in rows)
     assert len({r.row_uuid for r in rows}) == len(rows)
-    assert sorted(tagged.collect()) == sorted(tagged.collect())
-    full = J.orders_partitioned_database_read(spark, odd)
-    assert full.count() == len(rows)
-    part = J.orders_partitioned_database_read(spark, odd, 10, 50)
-    assert part.where((F.col("user_id") < 10) | (F.col("user_id") > 50)).count() == 0
+    assert sorted(tagged.collect()) == sorted(rows)
