@@ -20,7 +20,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     smallest id; every round is checkpointed.
     """
     left, right = edges.columns[:2]
-    edges = edges.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).where("a <> b").distinct()
+    edges = edges.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).where("a <> b").distinct().checkpoint()
     known = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
