@@ -153,11 +153,11 @@ class JobResult:
     sink_outputs: list[Any]
 
 
-def run_job(spark: SparkSession, spec, variables: dict | None = None) -> JobResult:
+def run_job(spark: SparkSession, spec, variables: dict | None = None, first: DataFrame | None = None) -> JobResult:
     """Validate, then compose and run a job.  Sinks run in order; they are not atomic together.
 
     A table read by more than one sink is persisted first, so shared input is
-    computed once.
+    computed once.  ``first`` takes the place of the first source's rows.
     """
     spec = load_spec(spec)
     variables = {**spec.get("variables", {}), **(variables or {})}
@@ -184,7 +184,8 @@ def run_job(spark: SparkSession, spec, variables: dict | None = None) -> JobResu
     current: DataFrame | None = None
     for i, opts in enumerate(spec["source"]):
         step = _resolve("source", opts.get("plugin") or opts["plugin_name"])
-        df = publish(step.run(spark, {**step.defaults, **opts}), opts)
+        rows = first if i == 0 and first is not None else step.run(spark, {**step.defaults, **opts})
+        df = publish(rows, opts)
         if i == 0:
             current = df
     for opts in spec.get("transform") or []:
@@ -207,3 +208,20 @@ def run_job(spark: SparkSession, spec, variables: dict | None = None) -> JobResu
         for df in persisted:
             df.unpersist()
     return JobResult(tables, current, outputs)
+
+
+def run_stream_job(spark: SparkSession, spec, checkpoint: str, variables: dict | None = None) -> None:
+    """Run a job as a stream: its first source, a folder of files, is read as files arrive, and each micro-batch runs all steps.
+
+    Takes what has arrived since the last run with this ``checkpoint``, then returns.  A
+    batch may run again after a failure, so sinks should replace by key.
+    """
+    from conveyor.streaming.run import run_batches
+    from conveyor.streaming.sources import read_landed
+
+    filled = fill_variables(load_spec(spec), {**load_spec(spec).get("variables", {}), **(variables or {})})
+    source = filled["source"][0]
+    name = source.get("plugin") or source["plugin_name"]
+    schema = source.get("schema") or _resolve("source", name).run(spark, source).schema
+    stream = read_landed(spark, source["path"], schema, source.get("format", "json") if name.lower() == "file" else name.lower())
+    run_batches(stream, lambda batch, _: run_job(batch.sparkSession, spec, variables, first=batch), checkpoint)

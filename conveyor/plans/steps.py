@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 
 from conveyor.operators.json import json_flatten, json_nested, json_records, json_sample_schema
 from conveyor.operators.replace import replace
-from conveyor.operators.split import split_columns, split_map
+from conveyor.operators.shaping import conform, route_shards
+from conveyor.operators.split import split_columns, split_map, split_struct
 from conveyor.operators.sql import sql_transform
 from conveyor.operators.uuid import add_prefixed_uuid
 from conveyor.plans.job import register_step
 from conveyor.sinks.catalog import insert_sql, save_table
 from conveyor.sinks.console import console_preview
 from conveyor.sinks.files import write_files
+from conveyor.sinks.keyed import write_keyed
 from conveyor.sources.files import read_files
 from conveyor.sources.tables import read_table
 
@@ -104,6 +106,10 @@ register_step("source", "hive", _hive_source, ["pre_sql"])
 register_step("source", "fake", _inline_source)
 register_step("source", "mock", _mock_source)
 register_step("transform", "split", _split, ["fields"])
+register_step("transform", "split_struct", lambda spark, df, o: split_struct(df, o["fields"], o["target_field"], o.get("separator", ","), o.get("source_field", "raw_message")), ["fields", "target_field"])
+register_step("transform", "select", lambda spark, df, o: df.selectExpr(*o["expressions"]), ["expressions"])
+register_step("transform", "conform", lambda spark, df, o: conform(df, [*o["columns"].items()], keep=tuple(o.get("keep", ()))), ["columns"])
+register_step("transform", "shard", lambda spark, df, o: route_shards(df, o["weights"], o.get("sharding_key")), ["weights"])
 register_step("transform", "json", _json)
 register_step("transform", "replace", _replace, ["fields", "pattern", "replacement"])
 register_step("transform", "uuid", _uuid)
@@ -112,4 +118,5 @@ register_step("transform", "filter", lambda spark, df, o: df.where(F.expr(o["con
 register_step("sink", "file", _file_sink, ["path"])
 register_step("sink", "console", _console_sink)
 register_step("sink", "hive", _hive_sink)
+register_step("sink", "keyed_table", lambda spark, df, o: write_keyed(df, o["table"], o["keys"], o["path"]), ["table", "keys", "path"])
 register_step("sink", "memory", _memory_sink, ["name"])

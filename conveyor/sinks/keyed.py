@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from conveyor.session import scratch_path
 
+#: Folder for the ids of applied loads within a version; Spark skips names with an underscore when it reads the table.
+LOADS = "_loads"
+
 
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` to a staging folder in the checkpoint root and read it back (cuts lineage)."""
@@ -31,30 +34,51 @@ def create_keyed_table(spark: SparkSession, table: str, df: DataFrame, root: str
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
 
 
-def replace_table(spark: SparkSession, table: str, merged: DataFrame, root: str) -> None:
-    """Write ``merged`` as a new version and switch the table to it in one catalog operation."""
+def _applied_loads(spark: SparkSession, table: str) -> list[str]:
+    """Ids of the loads that the table's current version holds; they lie beside its data."""
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    try:
+        return [r["load_id"] for r in spark.read.schema("load_id string").parquet(f"{location}/{LOADS}").collect()]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def replace_table(spark: SparkSession, table: str, merged: DataFrame, root: str, load_id: str | None = None) -> None:
+    """Write ``merged`` as a new version and switch the table to it in one catalog operation.
+
+    The ids of applied loads, ``load_id`` included, move with the same switch.
+    """
+    loads = _applied_loads(spark, table) + ([load_id] if load_id else [])
     path = f"{root}/v-{uuid.uuid4().hex[:12]}"
     merged.write.mode("error").parquet(path)
+    if loads:
+        spark.createDataFrame([(i,) for i in loads], "load_id string").coalesce(1).write.parquet(f"{path}/{LOADS}")
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     spark.catalog.refreshTable(table)
 
 
-def applied_loads(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/_loads")
-    except Exception:
-        return None
-
-
 def replace_table_once(spark: SparkSession, table: str, merged: DataFrame, root: str, load_id: str) -> bool:
     """Like :func:`replace_table`, but a load id already applied to the table is skipped.
 
-    The id is recorded in the table's ledger folder after the switch, so a
-    replayed increment load does not count twice.  Returns False when skipped.
+    A run that stops before the switch leaves neither rows nor id behind, so a
+    replay counts an increment exactly once.  Returns False when skipped.
     """
-    done = applied_loads(spark, root)
-    if done is not None and done.where(F.col("load_id") == load_id).limit(1).count() > 0:
+    if load_id in _applied_loads(spark, table):
         return False
-    replace_table(spark, table, merged, root)
-    spark.createDataFrame([(load_id,)], "load_id string").write.mode("append").parquet(f"{root}/_loads")
+    replace_table(spark, table, merged, root, load_id)
     return True
+
+
+def write_keyed(df: DataFrame, table: str, keys: list[str], root: str) -> None:
+    """Write rows into a catalog table, replacing those with equal keys; the first write creates it.
+
+    Rows of ``df`` that repeat a key give one row.
+    """
+    spark, rows = df.sparkSession, df.dropDuplicates(keys)
+    if not spark.catalog.tableExists(table):
+        create_keyed_table(spark, table, rows, root)
+        return
+    kept = spark.table(table).join(rows.select(*keys), keys, "left_anti").select(*df.columns)
+    replace_table(spark, table, kept.unionByName(rows), root)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conveyor.jobs.orders import typed_order_lines
+from conveyor.plans.job import run_job, run_stream_job
 from conveyor.session import scratch_path
 from conveyor.sources.tables import read_table
 from conveyor.streaming import steps
@@ -153,6 +155,42 @@ def app_events_stream_enriched_resumable(spark: SparkSession, base_dir: str) ->
     return _appended(spark, base_dir, lambda s: steps.enrich_with_users(s, users))
 
 
+#: Splits order lines, fits them to the warehouse's types, chooses their shards and writes them by key.
+ORDER_LINE_LOAD = {
+    "source": [{"plugin": "parquet", "path": "${input}"}],
+    "transform": [
+        {"plugin": "filter", "condition": "topic = 'order_lines' AND raw_message IS NOT NULL"},
+        {"plugin": "split_struct", "fields": "name,age,city,amount,order_time", "separator": ";", "target_field": "parts"},
+        {"plugin": "select", "expressions": ["kafka_partition", "msg_offset", "parts.*"]},
+        {"plugin": "shard", "weights": [1, 2, 1], "sharding_key": "msg_offset"},
+        {
+            "plugin": "conform",
+            "columns": {"name": "String", "age": "Int32", "city": "Nullable(String)", "amount": "Float64", "order_time": "String"},
+            "keep": ["kafka_partition", "msg_offset", "shard"],
+        },
+    ],
+    "sink": [{"plugin": "keyed_table", "table": "${table}", "keys": ["kafka_partition", "msg_offset"], "path": "${root}"}],
+}
+
+
+def order_lines_load_by_specification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load order lines by one specification, once as a batch and once as a stream; rows of both target tables."""
+
+    def target(mode: str) -> dict[str, str]:
+        table = f"order_lines_{mode}_{uuid.uuid4().hex[:8]}"
+        return {"table": table, "root": scratch_path(spark, table)}
+
+    batch, stream = target("batch"), target("stream")
+    run_job(spark, ORDER_LINE_LOAD, {**batch, "input": f"{base_dir}/topic_messages.parquet"})
+    landed = scratch_path(spark, "landed-order-lines")
+    for _ in land_slices(read_table(spark, base_dir, "topic_messages"), "broker_ts", landed):
+        run_stream_job(spark, ORDER_LINE_LOAD, f"{stream['root']}-ckpt", {**stream, "input": landed})
+    spark.catalog.refreshTable(stream["table"])
+    columns = ["kafka_partition", "msg_offset", "name", "age", "city", "amount", "order_time", "shard"]
+    rows = [spark.table(x["table"]).select(F.lit(mode).alias("run_mode"), *columns) for mode, x in (("batch", batch), ("stream", stream))]
+    return rows[0].unionByName(rows[1])
+
+
 _OBJ_CTE = "(SELECT *, CASE WHEN json_valid(raw_message) THEN raw_message END AS vj FROM topic_messages)"
 
 STREAM_RAW_TOPIC_READ_SQL = "SELECT topic, raw_message FROM topic_messages"
@@ -199,3 +237,13 @@ WITH e AS (
 ), n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY msg_key ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM s)
 SELECT msg_key, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end, count(*) AS events FROM n GROUP BY msg_key, session
 """
+
+ORDER_LINES_LOAD_SQL = r"""
+WITH t AS (SELECT DISTINCT kafka_partition, msg_offset, string_split(raw_message, ';') AS p FROM topic_messages
+           WHERE topic = 'order_lines' AND raw_message IS NOT NULL),
+r AS (SELECT kafka_partition, msg_offset, coalesce(p[1], '') AS name,
+  coalesce(CASE WHEN regexp_full_match(p[2], '\s*[+-]?\d+\s*') THEN TRY_CAST(trim(p[2]) AS INTEGER) END, 0) AS age, p[3] AS city,
+  coalesce(CASE WHEN regexp_full_match(p[4], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN TRY_CAST(trim(p[4]) AS DOUBLE) END, 0) AS amount,
+  CASE WHEN len(p) >= 5 THEN array_to_string(p[5:], ';') ELSE '' END AS order_time, [1, 2, 2, 3][msg_offset % 4 + 1] AS shard FROM t)
+SELECT m.run_mode, r.* FROM r, (VALUES ('batch'), ('stream')) AS m(run_mode)
+"""

@@ -38,7 +38,11 @@ def test_topic_messages(spark, odd):
         A.accounts_to_topic_messages(spark, odd, semantic="exactly_once")
 
 
-def test_increment_replay_does_not_count_twice(spark, odd):
+def stop():
+    raise RuntimeError("stopped")
+
+
+def test_increment_replay_does_not_count_twice(spark, monkeypatch):
     from pyspark.sql import functions as F
 
     from conveyor.operators import keyed
@@ -50,7 +54,12 @@ def test_increment_replay_does_not_count_twice(spark, odd):
     changes = spark.createDataFrame([(1, 2, "y", 1)], "k long, n long, s string, t long")
     root = scratch_path(spark, "inc")
     create_keyed_table(spark, "inc_t", target, root)
-    for _ in range(2):
+    for broken in (True, False, False):
         merged = keyed.increment(spark.table("inc_t"), changes, "k", ["n"], ["t"], ["s"])
-        replace_table_once(spark, "inc_t", merged, root, "load-1")
+        if broken:  # stops before the switch
+            with pytest.raises(RuntimeError), monkeypatch.context() as patch:
+                patch.setattr(type(spark), "sql", lambda self, text, f=type(spark).sql: f(self, text) if text.startswith("DESCRIBE") else stop())
+                replace_table_once(spark, "inc_t", merged, root, "load-1")
+        else:
+            replace_table_once(spark, "inc_t", merged, root, "load-1")
     assert [tuple(r) for r in spark.table("inc_t").collect()] == [(1, 7, "y")]
