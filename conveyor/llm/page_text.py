@@ -22,10 +22,10 @@ from conveyor.sources.tables import read_table
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp",
-          "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 SPACED = {"br", "td", "th"}
 DROPPED = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "input", "menu", "nav", "noscript", "object", "script", "select", "style", "svg",
-           "template", "textarea", "title"}
+           "template", "textarea", "title"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "navigation", "search"}
 #: Elements that a new one of the given kind ends without a closing tag.

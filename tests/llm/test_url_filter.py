@@ -17,7 +17,7 @@ def by_hand(url, rules):
 
 def test_rules_decide_by_the_longest_fit(spark):
     urls = [None, "", "no scheme.net/", "http://A.Example.NET/en/x", "http://example.net/en", "http://example.net", "http://myexample.com/de/1", "http://x.example.com/de/1?a=/en/",
-            "https://org/fr/", "https://a.org#/fr/", "//x.net/", "x://y.net/://z", "http://É.net/a\nb", "http://a.org/fr/1", "http://a.org/fr/1"]
+            "https://org/fr/", "https://a.org#/fr/", "//x.net/", "x://y.net/://z", "http://É.net/a\nb", "http://a.org/fr/1", "http://a.org/fr/1"]
     df = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls)], "page_id int, url string, verdict string")
     out = {r.page_id: r for r in judge_urls(df, rules=CRAWL_RULES).collect()}
     assert len(out) == len(urls)
