@@ -42,7 +42,7 @@ def _grams(text: str | None) -> Iterator[np.ndarray]:
 
 
 def codebook(n: int) -> np.ndarray:
-    """``n`` codewords that differ in many bits: every split of the languages in two for up to 5, else the best of random ones."""
+    """``n`` codewords that differ in many bits: every split of the languages in two for up to 5, else the best of random even splits."""
     if n < 2:
         return np.ones((n, 0), np.float32)
     if n <= 5:
@@ -50,7 +50,8 @@ def codebook(n: int) -> np.ndarray:
         return np.array(splits, np.float32).T.reshape(n, -1)
     random = np.random.default_rng(n)
     bits = 15 + 5 * math.ceil(math.log2(n))
-    tries = (random.choice(np.array([1, -1], np.float32), (n, bits)) for _ in range(200))
+    halves = np.repeat(np.where(np.arange(n) < n // 2, 1, -1).astype(np.float32)[:, None], bits, axis=1)
+    tries = (random.permuted(halves, axis=0) for _ in range(200))
     return min(tries, key=lambda codes: np.max(codes @ codes.T - 2 * bits * np.eye(n)))
 
 
