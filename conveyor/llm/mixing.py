@@ -110,8 +110,8 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents that the mix takes, repeated as often as it takes them."""
+    """The documents that the mix takes, repeated as often as it takes them; rows that share an id, or have none, are taken equally often."""
     mix = mix_sources(docs, preferred=quality_weights(read_table(spark, base_dir, "labels")))
-    taken = mix.where("copies > 0").select(F.col("doc_id").alias("__id"), "copies")
-    rows = docs.join(taken, F.col("doc_id") == F.col("__id"))
-    return rows.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select(*docs.columns)
+    taken = mix.groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies")).where("__copies > 0")
+    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
+    return rows.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "__copies"))).select(*docs.columns)

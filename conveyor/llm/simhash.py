@@ -148,28 +148,36 @@ def fingerprint_links(prints: DataFrame, distance: int = 3, node_rows: int = 200
 
 
 def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
-    """Rows (key, fingerprint, component_id): each document's SimHash and the smallest key it is linked to, directly or through others.
+    """Rows (key, fingerprint, component_id, first_fingerprint), one for each document.
 
-    Null and empty texts have fingerprint 0 and are linked like any other.  Equal
-    fingerprints are joined once, so copies cost no pairs; rows that repeat a key
-    get equal results.
+    ``component_id`` is the smallest key among all documents that are linked, directly or
+    through others, and ``first_fingerprint`` the SimHash of that document.  Null and empty
+    texts have fingerprint 0 and are linked like any other.  Equal fingerprints are joined
+    once, so copies cost no pairs.  Texts decide, not keys: rows that share a key are
+    grouped each by its own text, and a null key counts only where a group has no other.
     """
     checkpoint_root(df.sparkSession)
     marked = add_fingerprint(df.select(F.col(key).alias("__key"), F.col(text).alias("__text")), "__text", shingle=shingle)
     marked = marked.select("__key", "fingerprint").checkpoint()
-    prints = marked.groupBy("fingerprint").agg(F.min("__key").alias("id")).checkpoint()
-    labels = component_labels(fingerprint_links(prints, distance))
-    groups = prints.join(labels, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return marked.join(groups, "fingerprint").select(F.col("__key").alias(key), "fingerprint", "component_id")
+    prints = marked.groupBy("fingerprint").agg(F.min("__key").alias("least")).checkpoint()
+    labels = component_labels(fingerprint_links(prints.select(F.col("fingerprint").alias("id"), "fingerprint"), distance))
+    groups = prints.join(labels, F.col("fingerprint") == F.col("id"), "left").select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+    first = F.min(F.struct(F.isnull("least").alias("unnamed"), "least", "fingerprint")).alias("first")
+    groups = groups.join(groups.groupBy("component").agg(first), "component")
+    groups = groups.select("fingerprint", F.col("first.least").alias("component_id"), F.col("first.fingerprint").alias("first_fingerprint"))
+    return marked.join(groups, "fingerprint").select(F.col("__key").alias(key), "fingerprint", "component_id", "first_fingerprint")
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    groups = near_duplicate_groups(read_table(spark, base_dir, "documents"))
+    groups = near_duplicate_groups(read_table(spark, base_dir, "documents")).drop("first_fingerprint")
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    copies = near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each near-duplicate group, the one with the smallest id; a repeated row stays once."""
+    first = near_duplicate_groups(docs).where("doc_id <=> component_id AND fingerprint = first_fingerprint")
+    first = first.select(F.col("doc_id").alias("__id"), F.col("fingerprint").alias("__first")).distinct()
+    marked = add_fingerprint(docs, name="__print")
+    kept = marked.join(first, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__print") == F.col("__first")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "__print"]).select(*docs.columns)

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from conveyor.llm.mixing import document_mix, mix_sources, share_out
+from conveyor.llm.mixing import document_mix, mix_documents, mix_sources, share_out
 
 
 def test_shares_stop_at_their_limit_and_pass_the_rest_on():
@@ -48,6 +48,15 @@ def test_heavier_documents_come_first(spark):
     assert sum(r.doc_id % 2 for r in out) > 0.8 * len(out)
 
 
+def test_stage_repeats_whole_documents(spark, tmp_out):
+    spark.createDataFrame([(1, 0), (None, 0)], "doc_id bigint, quality int").write.parquet(f"{tmp_out}/labels.parquet")
+    rows = [(i, "s", f"word {i}") for i in range(50)] + [(7, "s", "other text"), (None, "t", "no id"), (None, "t", "none either")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    mixed = mix_documents(spark, docs, tmp_out)
+    times = {tuple(r)[:3]: r["count"] for r in mixed.groupBy(*docs.columns).count().collect()}
+    assert mixed.columns == docs.columns and set(times) == set(rows) and set(times.values()) <= {1, 2}
+
+
 def test_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "source", "text")
     check([tuple(r) for r in docs.collect()], document_mix(spark, odd).collect())

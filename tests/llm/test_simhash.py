@@ -5,7 +5,7 @@ import numpy as np
 import xxhash
 
 from conveyor.llm.components import component_labels
-from conveyor.llm.simhash import document_near_duplicates, fingerprint_links, near_duplicate_groups, near_groups, simhash
+from conveyor.llm.simhash import document_near_duplicates, drop_near_duplicates, fingerprint_links, near_duplicate_groups, near_groups, simhash
 
 
 def plain_simhash(text):
@@ -72,6 +72,16 @@ def test_groups_of_odd_rows(spark):
     assert near_duplicate_groups(rows.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_even_if_ids_repeat_or_lack(spark):
+    a, b, c, d = "alpha beta gamma delta", "quite another text here", "a third text stands here", "nobody named this one text"
+    rows = [(3, a), (5, a), (5, b), (None, a), (7, c), (7, c), (None, d), (None, d), (8, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(3, a), (5, b), (7, c), (None, d), (8, None)} and kept.count() == 5
+    assert drop_near_duplicates(spark, docs.limit(0), "").count() == 0
+
+
 def test_documents_equal_all_pairs(spark, odd):
     rows = document_near_duplicates(spark, odd).collect()
     by_id = {r.doc_id: r for r in rows}
