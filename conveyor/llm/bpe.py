@@ -13,7 +13,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +28,7 @@ VOCABULARY = "word_bpe_49k.json"
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACES, CONTROLS = re.compile(f"[{SPACE}]+"), re.compile(r"[\x1c-\x1f]")
 PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}" + SPACE + "]+")
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 NO_PAIR = 1 << 62
 
 
@@ -38,13 +38,11 @@ class PairTree:
     def __init__(self, ranks: list[int]):
         self.size = 1 << max(0, len(ranks) - 1).bit_length()
         self.shift = self.size.bit_length()
-        leaves = [self._value(rank, i) for i, rank in enumerate(ranks)]
-        self.tree = [NO_PAIR] * self.size + leaves + [NO_PAIR] * (self.size - len(leaves))
+        leaves = [rank if rank == NO_PAIR else rank << self.shift | i for i, rank in enumerate(ranks)]
+        self.tree = tree = [NO_PAIR] * self.size + leaves + [NO_PAIR] * (self.size - len(leaves))
         for node in range(self.size - 1, 0, -1):
-            self.tree[node] = min(self.tree[2 * node], self.tree[2 * node + 1])
-
-    def _value(self, rank: int, place: int) -> int:
-        return rank if rank == NO_PAIR else rank << self.shift | place
+            left, right = tree[2 * node], tree[2 * node + 1]
+            tree[node] = left if left < right else right
 
     def first(self) -> int | None:
         """The leftmost place of lowest rank."""
@@ -52,10 +50,37 @@ class PairTree:
         return None if root == NO_PAIR else root & ((1 << self.shift) - 1)
 
     def set(self, place: int, rank: int) -> None:
-        node = place + self.size
-        self.tree[node] = self._value(rank, place)
-        while node := node >> 1:
-            self.tree[node] = min(self.tree[2 * node], self.tree[2 * node + 1])
+        tree, node = self.tree, place + self.size
+        least = rank if rank == NO_PAIR else rank << self.shift | place
+        if tree[node] == least:
+            return
+        tree[node] = least
+        while node > 1:
+            beside = tree[node ^ 1]
+            if beside < least:
+                least = beside
+            node >>= 1
+            if tree[node] == least:  # nor does anything above change
+                break
+            tree[node] = least
+
+
+class Remembered(dict):
+    """Results of ``compute`` for short texts: the latest ones, up to twice ``REMEMBERED``."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        self.compute, self.older = compute, {}
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.older.get(text)
+        if found is None:
+            found = self.compute(text)
+        if len(text) <= 40:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[text] = found
+        return found
 
 
 def _byte_letters() -> list[str]:
@@ -74,67 +99,49 @@ class WordBpe:
         self.ids: dict[str, int] = model["vocab"]
         self.end = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.merges = {}
-        for rank, pair in enumerate(model["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[self.ids[left], self.ids[right]] = rank, self.ids[left + right]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self.ranks = {(self.ids[left], self.ids[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self.merged = [self.ids[left + right] for left, right in pairs]
         names = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
-        self.names = [names.get(i, "") for i in range(max(names) + 1)]
-        self.letters = _byte_letters()
+        self.names = pa.array([names.get(i, "") + " " for i in range(max(names) + 1)], pa.large_string())
+        letters = _byte_letters()
+        self.bytes, self.last_bytes = [self.ids.get(x) for x in letters], [self.ids.get(x + self.end) for x in letters]
         self.between = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.parts: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.chunks = Remembered(self._chunk)
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Merge adjacent pairs by rank, the leftmost first among equal ones, until none is left."""
         end = len(symbols)
         if end < 2:
             return symbols
-        symbols, none = [*symbols], (NO_PAIR, -1)
-
-        def rank_of(i: int, j: int) -> int:
-            return self.merges.get((symbols[i], symbols[j]), none)[0]
-
+        symbols, rank_of = [*symbols], self.ranks.get
         after, before = [*range(1, end + 1)], [*range(-1, end - 1)]
-        pairs = PairTree([rank_of(i, i + 1) for i in range(end - 1)])
+        pairs = PairTree([rank_of(pair, NO_PAIR) for pair in zip(symbols, symbols[1:])])
         while (i := pairs.first()) is not None:
             gone = after[i]
-            symbols[i] = self.merges[symbols[i], symbols[gone]][1]
+            symbols[i] = new = self.merged[self.ranks[symbols[i], symbols[gone]]]
             symbols[gone] = -1
             after[i] = right = after[gone]
-            if gone < end - 1:
-                pairs.set(gone, NO_PAIR)
             if right < end:
                 before[right] = i
-                pairs.set(i, rank_of(i, right))
+                pairs.set(gone, NO_PAIR)
+                pairs.set(i, rank_of((new, symbols[right]), NO_PAIR))
             else:
                 pairs.set(i, NO_PAIR)
-            if before[i] >= 0:
-                pairs.set(before[i], rank_of(before[i], i))
+                if gone < end - 1:
+                    pairs.set(gone, NO_PAIR)
+            if (left := before[i]) >= 0:
+                pairs.set(left, rank_of((symbols[left], new), NO_PAIR))
         return [s for s in symbols if s >= 0]
 
-    def _part(self, part: str) -> bytes:
-        found = self.parts.get(part)
-        if found is None:
-            letters = [self.letters[b] for b in part.encode("utf-8", "replace")]
-            letters[-1] += self.end
-            found = np.array(self.merge([self.ids[x] for x in letters if x in self.ids]), "<u4").tobytes()
-            self._remember(self.parts, part, found)
-        return found
-
     def _chunk(self, chunk: str) -> bytes:
-        found = self.chunks.get(chunk)
-        if found is None:
-            found = b"".join(map(self._part, PART.findall(chunk)))
-            self._remember(self.chunks, chunk, found)
-        return found
-
-    @staticmethod
-    def _remember(known: dict[str, bytes], key: str, value: bytes) -> None:
-        if len(key) <= 40:
-            if len(known) >= REMEMBERED:
-                known.clear()
-            known[key] = value
+        """Token ids of a run without white space, which may have several parts."""
+        parts = PART.findall(chunk)
+        if parts != [chunk]:
+            return b"".join(map(self.chunks.__getitem__, parts))
+        *data, last = chunk.encode("utf-8", "replace")
+        symbols = [*map(self.bytes.__getitem__, data), self.last_bytes[last]]
+        return np.array(self.merge([s for s in symbols if s is not None]), "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of a whole text, as little-endian unsigned 32-bit integers."""
@@ -149,11 +156,15 @@ class WordBpe:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # no form of its own at the end of a word
         text = text.lower()
         chunks = SPACES.split(text) if CONTROLS.search(text) else text.split()  # to split() these controls are spaces
-        return b"".join(map(self._chunk, chunks))
+        return b"".join(map(self.chunks.__getitem__, chunks))
 
-    def decode(self, ids: bytes) -> str:
-        """Token names joined by spaces, the vocabulary's own form of a decoded text."""
-        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def decode(self, ids: bytes) -> bytes:
+        """Token names joined by spaces, the vocabulary's own form of a decoded text, as UTF-8."""
+        if not ids:
+            return b""
+        names = self.names.take(pa.Array.from_buffers(pa.uint32(), len(ids) // 4, [None, pa.py_buffer(ids)]))
+        _, ends, data = names.buffers()
+        return data[: int(np.frombuffer(ends, "<i8")[len(names)]) - 1].to_pybytes()
 
 
 @lru_cache(maxsize=2)
@@ -191,7 +202,7 @@ def bpe_decode(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load_bpe(shared.value)
         for batch in arrays:
-            yield pa.array([bpe.decode(np.array(x or [], "<u4").tobytes()) for x in batch.to_pylist()], pa.string())
+            yield pa.array([bpe.decode(np.array(x or [], "<u4").tobytes()).decode() for x in batch.to_pylist()], pa.string())
 
     return decode(ids)
 
@@ -214,7 +225,7 @@ def bpe_round_trip(df: DataFrame, vocabulary: str, text: str = "text") -> DataFr
                 ids = bpe.encode(value)
                 sizes.append(len(ids) // 4)
                 ids_sha.append(hashlib.sha256(ids).hexdigest())
-                text_sha.append(hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
+                text_sha.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
             yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())], names)
 
     columns = [F.col(f"`{c}`") for c in df.columns if c not in (text, *names)]
