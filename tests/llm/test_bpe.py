@@ -28,7 +28,7 @@ def check(text):
     ids, decoded = expected(text)
     got = bpe.encode(text)
     assert [int.from_bytes(got[i : i + 4], "little") for i in range(0, len(got), 4)] == ids, repr(text)
-    assert bpe.decode(got) == decoded
+    assert bpe.decode(got).decode() == decoded
 
 
 @pytest.mark.parametrize("text", ODD)
