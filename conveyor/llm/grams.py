@@ -53,6 +53,11 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (sums[ends] - sums[starts]) * _DOWN[starts], starts
 
 
+def word_shift(size: int) -> np.uint64:
+    """What the hash of a word's rest is multiplied by before it is added to that of its first ``size`` bytes."""
+    return np.uint64(pow(_ROOT, size, 1 << 64))
+
+
 _PLACES = 256 * np.arange(8)
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conveyor.llm.grams import count_bits, pieces, word_hashes
+from conveyor.llm.grams import count_bits, pieces, word_hashes, word_shift
 from conveyor.sources.tables import read_table
 
 EXACT, SHARED = 32, 128
@@ -57,21 +57,47 @@ class Fingerprint:
         return min(1.0, max(0.0, float(a @ b) / size)) if size else 0.0
 
 
+def _runs(words: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """A hash of the three words from each word on; a run ends with its line."""
+    runs = words * _FACTORS[0]
+    for step in (1, 2):
+        runs[:-step] += np.where(line[step:] == line[:-step], words[step:] * _FACTORS[step], np.uint64(0))
+    return _mix(runs)
+
+
+def word_runs(text: str | None) -> Iterator[np.ndarray]:
+    """The hashes of all runs of three words in a text, as arrays of bounded length.
+
+    They depend only on the lines: where one array ends, the last words wait for those
+    that follow, and a word that goes on is hashed as one.
+    """
+    words, line, lines, size = np.empty(0, np.uint64), np.empty(0, np.int64), 0, 0
+    for data in pieces(text, 0):
+        if len(words) > 3:
+            yield _runs(words, line)[:-3]
+            words, line = words[-3:], line[-3:]
+        own, starts = word_hashes(data)
+        breaks = np.flatnonzero(data == 10)
+        own_line = lines + np.searchsorted(breaks, starts)
+        lines += len(breaks)
+        goes_on = size > 0 and not data[:1].tobytes().isspace()
+        if goes_on:
+            words[-1:] += own[:1] * word_shift(size)
+        # Bytes so far of a word that may go on in the next piece.
+        begun = size if goes_on and len(own) == 1 else 0
+        size = 0 if data[-1:].tobytes().isspace() else begun + len(data) - int(starts[-1])
+        words, line = np.concatenate([words, own[goes_on:]]), np.concatenate([line, own_line[goes_on:]])
+    if len(words):
+        yield _runs(words, line)
+
+
 def fingerprint(text: str | None) -> Fingerprint:
     """The fingerprint of a whole text; null counts as empty, which is one empty paragraph."""
     lines = (text or "").encode("utf-8", "replace").split(b"\n")
     digests = b"".join([hashlib.blake2b(line).digest() for line in lines])
     exact = np.frombuffer(digests, "<u2").reshape(-1, EXACT).sum(0, dtype=np.uint16)
     shared = np.zeros(SHARED, np.int64)
-    for data in pieces(text, 0):
-        words, starts = word_hashes(data)
-        if not len(words):
-            continue
-        line = np.searchsorted(np.flatnonzero(data == 10), starts)
-        runs = words * _FACTORS[0]
-        for step in (1, 2):  # a run ends with its line
-            runs[:-step] += np.where(line[step:] == line[:-step], words[step:] * _FACTORS[step], np.uint64(0))
-        runs = _mix(runs)
+    for runs in word_runs(text):
         shared += 2 * np.concatenate([count_bits(runs), count_bits(_mix(runs + _FACTORS[0]))]) - len(runs)
     return Fingerprint(exact, shared.astype(np.uint32))
 

@@ -1,6 +1,9 @@
 import hashlib
+import random
 
-from conveyor.llm.multiset_hash import compare_edited, document_edit_likeness, fingerprint
+import numpy as np
+
+from conveyor.llm.multiset_hash import compare_edited, document_edit_likeness, fingerprint, replace_end, word_runs
 
 
 def text(n, word):
@@ -16,6 +19,27 @@ def test_paragraphs_add_up_in_any_order():
     assert str(fingerprint(None)) == str(fingerprint(""))
 
 
+def test_long_texts_add_up_in_any_order():
+    lines = text(2000, "long").split("\n") + ["one long line " * 9000, "x" * 150_000 + " y z", " ", "", "ü" * 70_000]
+    whole = "\n".join(lines)
+    assert len(whole) > 500_000
+    parts = [fingerprint(line) for line in lines]
+    assert str(sum(parts[1:], parts[0])) == str(fingerprint(whole))
+    for seed in range(5):
+        mixed = random.Random(seed).sample(lines, len(lines))
+        assert str(fingerprint("\n".join(mixed))) == str(fingerprint(whole))
+        assert str(fingerprint(whole) - fingerprint(mixed[0])) == str(fingerprint("\n".join(mixed[1:])))
+    edited, old, new = replace_end(whole, whole, len(whole) // 3)
+    assert old.likeness(fingerprint(whole)) == new.likeness(fingerprint(edited)) == 1
+
+
+def test_runs_of_words_are_not_cut():
+    for size in (1, 65_535, 65_536, 65_537, 131_072, 200_000):
+        words = ["a" * size, "b", "c" * size, "d", "e"]
+        runs = np.concatenate([*word_runs(" ".join(words))]).tolist()
+        assert runs == [np.concatenate([*word_runs(" ".join(words[i : i + 3]))])[0] for i in range(5)]
+
+
 def test_likeness_follows_the_shared_part():
     whole, other = text(60, "a"), text(60, "b")
     assert fingerprint(whole).likeness(fingerprint(whole)) == 1
