@@ -16,6 +16,7 @@ from conveyor.sources.tables import read_table
 BLOCK, ALLOW = "block", "allow"
 #: Rules for the crawl: (verdict, host and start of path).
 CRAWL_RULES = ((BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/"))
+#: Longer paths are split beyond this level only where their labels differ.
 LEVELS = 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -41,36 +42,50 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
 
 
 def _segments(path: Column) -> Column:
-    """Path segments with runs of digits as ``#``; those beyond the last level form one segment."""
-    parts = F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "#"), "/")
-    return F.when(F.size(parts) > LEVELS, F.concat(F.slice(parts, 1, LEVELS - 1), F.array(F.lit("**")))).otherwise(parts)
+    """Path segments with runs of digits as ``#``."""
+    return F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "#"), "/")
 
 
 def _replace_segment(level: int, value: Column) -> Column:
     return F.transform("segments", lambda s, i: F.when(i == level, value).otherwise(s))
 
 
+def _join_ends(tree: DataFrame, level: int) -> DataFrame:
+    """Make one segment ``**`` of all from ``level`` on, except below branches where several kinds of path have labels that differ."""
+    longer = F.size("segments") > level + 1
+    tree = tree.withColumn("above", F.when(longer, F.slice("segments", 1, level)))
+    mixed = tree.where("above IS NOT NULL AND labelled > 0").groupBy("host", "above").agg(F.count("*").alias("kinds"), F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+    mixed = mixed.where("kinds > 1 AND bad > 0 AND bad < labelled").select("host", "above", F.lit(True).alias("mixed"))
+    joined = F.when(longer & F.col("mixed").isNull(), F.concat("above", F.array(F.lit("**")))).otherwise(F.col("segments"))
+    return tree.join(mixed, ["host", "above"], "left").withColumn("segments", joined).drop("above", "mixed").checkpoint()
+
+
 def path_templates(df: DataFrame, bad: str, kids: int = 8, rows_per_kid: int = 4) -> DataFrame:
     """Rows (host, raw, template, labelled, bad) for each kind of path in ``df`` (host, path, and ``bad``: true, false or null).
 
     From the root down, a segment becomes ``*`` below a branch that has at least ``kids``
     different ones with at most ``rows_per_kid`` URLs each on average.  From the leaves up, siblings
     whose share of bad URLs lies within two standard errors of their common share become one
-    branch ``*``; branches without labels stay as they are.
+    branch ``*``; branches without labels stay as they are.  From the fourth segment on, the rest
+    of a path is one segment ``**`` as soon as the labels below its branch agree.
     """
     checkpoint_root(df.sparkSession)
     tree = df.groupBy("host", _segments(F.col("path")).alias("raw")).agg(
         F.count("*").alias("n"), F.count(bad).alias("labelled"), F.count_if(F.col(bad)).alias("bad")
     )
     tree = tree.withColumn("segments", F.col("raw")).checkpoint()
-    for level in range(LEVELS):
+    levels = 0
+    while not tree.where(F.size("segments") > levels).isEmpty():
+        level, levels = levels, levels + 1
+        if levels >= LEVELS:
+            tree = _join_ends(tree, level)
         above = tree.where(F.size("segments") > level).withColumn("above", F.slice("segments", 1, level))
         vary = above.groupBy("host", "above", F.col("segments")[level]).agg(F.sum("n").alias("n")).groupBy("host", "above").agg(F.count("*").alias("kids"), F.sum("n").alias("n"))
         vary = vary.where((F.col("kids") >= kids) & (F.col("n") <= rows_per_kid * F.col("kids"))).select("host", "above", F.lit(True).alias("vary"))
         tree = tree.withColumn("above", F.when(F.size("segments") > level, F.slice("segments", 1, level))).join(vary, ["host", "above"], "left")
         tree = tree.withColumn("segments", _replace_segment(level, F.when(F.col("vary"), F.lit("*")).otherwise(F.get("segments", F.lit(level))))).drop("above", "vary").checkpoint()
-    for level in reversed(range(LEVELS)):
-        around = F.concat(F.slice("segments", 1, level), F.array(F.lit("*")), F.slice("segments", level + 2, LEVELS))
+    for level in reversed(range(levels)):
+        around = F.concat(F.slice("segments", 1, level), F.array(F.lit("*")), F.slice("segments", level + 2, levels))
         tree = tree.withColumn("around", F.when(F.size("segments") > level, around))
         branches = tree.where("around IS NOT NULL AND labelled > 0").groupBy("host", "around", "segments").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
         common = branches.groupBy("host", "around").agg((F.sum("bad") / F.sum("labelled")).alias("share"), F.count("*").alias("branches")).where("branches > 1")

@@ -39,6 +39,16 @@ def test_templates_learn_from_labels(spark):
     assert {r.template for r in out if "offers" in r.url} == {"/offers/*/#"}
 
 
+def test_long_paths_part_where_their_labels_do(spark):
+    """Made-up URLs that differ in the sixth segment only, and others whose long ends all have the same label."""
+    rows = [(f"http://h.com/a/b/c/d/e/{kind}/x/{i}", kind == "spam" if i % 2 else None) for kind in ("spam", "news") for i in range(40)]
+    rows += [(f"http://h.com/p/q/r/{'stuv'[i % 4]}/w/{i}", False) for i in range(40)]
+    out = judge_urls(spark.createDataFrame(rows, "url string, bad boolean"), label="bad").collect()
+    assert len(out) == len(rows)
+    assert all(r.verdict == (BLOCK if "/spam/" in r.url else ALLOW) for r in out)
+    assert {r.template for r in out if "/p/" in r.url} == {"/p/q/r/**"}
+
+
 def test_pages(spark, odd):
     urls = {r.page_id: r.url for r in spark.read.parquet(f"{odd}/pages.parquet").collect()}
     out = page_url_verdicts(spark, odd).collect()
