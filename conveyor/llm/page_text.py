@@ -2,8 +2,9 @@
 
 Markup settles most lines: menus, headers, footers, notices and the like go, and what
 stands in an ``article`` or ``main`` element stays.  Lines of pages without such an
-element are open.  For these, pages are paired by URL path within each host, their
-lines are aligned by longest common subsequence, and shared lines are deleted.
+element are open.  For these, each page is paired by URL path with the nearest one of its
+host that has other lines, so not with a copy; their lines are aligned by longest
+common subsequence, and shared lines are deleted.
 """
 
 from __future__ import annotations
@@ -146,12 +147,27 @@ def _common_start(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def _nearest_others(pages: DataFrame) -> DataFrame:
+    """Rows (id, own, before, after): beside each page, the nearest in order of path whose lines are not the same.
+
+    Copies that follow each other form a run; what stands before its first page and
+    after its last one holds for all of them.
+    """
+    order = [F.col("path"), F.col("id")]
+    first, last = (F.coalesce(F.col(f"{x}.lines") != F.col("own.lines"), F.lit(True)) for x in ("prev_1", "next_1"))
+    beside = sequence_neighbours(pages, "host", order, "own")
+    beside = beside.select("id", "host", "path", "own", first.cast("int").alias("first"), F.when(first, F.col("prev_1")).alias("before"), last.alias("last"), F.when(last, F.col("next_1")).alias("after"))
+    runs = sequence_neighbours(beside, "host", order, "id", sum_col="first").withColumnRenamed("run_sum", "run")
+    ends = runs.where("first = 1 OR last").groupBy("host", "run").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    return runs.select("id", "host", "run", "own").join(ends, ["host", "run"]).select("id", "own", "before", "after")
+
+
 def extract_text(df: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", trust_article: bool = True) -> DataFrame:
     """Add ``text``, the main text of each page, and ``n_chars``, its length in code points.
 
     White space within a line becomes one space, and lines are joined by two line
-    breaks in page order.  A null or empty page has an empty text, as has one that
-    shares all its open lines; columns named like a result are replaced, and rows that repeat a key share
+    breaks in page order.  A null or empty page has an empty text, as has one whose
+    open lines all stand in a page that has more; columns named like a result are replaced, and rows that repeat a key share
     what is deleted from them.  With ``trust_article`` false every line is open.
     """
 
@@ -173,8 +189,7 @@ def extract_text(df: DataFrame, key: str = "page_id", url: str = "url", html: st
     pages = df.select(F.col(key).alias("id"), host.alias("host"), path.alias("path"), read(html).alias("page")).where("page.open AND size(page.lines) > 0")
     hashed = F.transform("page.lines", lambda line: F.xxhash64(line))
     pages = pages.select("id", "host", "path", F.struct("path", hashed.alias("lines")).alias("own")).dropDuplicates(["id"])
-    beside = sequence_neighbours(pages, "host", [F.col("path"), F.col("id")], "own")
-    shared = beside.select(F.col("id").alias("__key"), align("own", "prev_1", "next_1").alias("__shared")).where(F.size("__shared") > 0)
+    shared = _nearest_others(pages).select(F.col("id").alias("__key"), align("own", "before", "after").alias("__shared")).where(F.size("__shared") > 0)
     columns = [F.col(f"`{c}`") for c in df.columns if c not in ("text", "n_chars")]
     rows = df.select(*columns, read(html).alias("__page")).join(shared, F.col(key) == F.col("__key"), "left")
     lines = F.filter("__page.lines", lambda _, i: ~F.coalesce(F.array_contains("__shared", i), F.lit(False)))

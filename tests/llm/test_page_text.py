@@ -48,6 +48,17 @@ def test_pages_without_an_article_lose_what_the_nearest_page_has_too(spark):
     assert extract_text(df.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    """Made-up pages, each there under several query strings and one more path."""
+    rows = []
+    for i in range(8):
+        page = f"<div>Top</div><p>Story {i}</p><div>Bottom</div>"
+        rows += [(10 * i + n, f"http://h.org/{i}{end}", page) for n, end in enumerate(("", "?from=a", "?from=b", "/index"))]
+    rows += [(100 + n, f"http://copies.org/?n={n}", "<p>All the same") for n in range(5)]
+    out = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert out == {i: f"Story {i // 10}" if i < 100 else "All the same" for i, _, _ in rows}
+
+
 def test_pages(spark, odd):
     """These pages have plain paragraphs in one article."""
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{odd}/pages.parquet").collect()}
