@@ -11,7 +11,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,10 @@ from conveyor.sources.tables import read_table
 
 GRAM = 4
 UNDETERMINED = "und"
+#: Texts with fewer n-grams than this are too short to fit badly for sure; their loss counts less.
+SURE = 1000
+#: No text with a smaller loss a bit is foreign; votes that say nothing lose 0.69.
+LEAST_LOSS = 0.1
 _UPPER = np.arange(256, dtype=np.uint8)
 _UPPER[65:91] += 32
 
@@ -81,10 +87,10 @@ def train_language_model(
     return LanguageModel(languages, codes, np.ascontiguousarray(weights.T, np.float32))
 
 
-def identify(model: LanguageModel, text: str | None) -> tuple[str, float, bool]:
-    """(language, score from 0 to 1, whether another language is nearly as likely) of one text."""
+def _judge(model: LanguageModel, text: str | None) -> tuple[str, float, bool, float]:
+    """What ``identify`` gives, and how badly the language's codeword fits the average votes of an n-gram."""
     if not model.languages or not any(map(str.isalpha, text or "")):
-        return UNDETERMINED, 0.0, True
+        return UNDETERMINED, 0.0, True, 0.0
     votes, n = np.zeros(model.codes.shape[1]), 0
     for codes in _grams(text):
         votes += model.weights[codes].sum(0)
@@ -93,31 +99,54 @@ def identify(model: LanguageModel, text: str | None) -> tuple[str, float, bool]:
     chance = np.exp(loss.min() - loss)
     chance /= chance.sum()
     best = int(np.argmax(chance))
-    return model.languages[best], float(chance[best]), bool(chance[best] < 0.6)
+    misfit = np.logaddexp(0, -model.codes[best] * votes / (n + 1)).sum() / max(1, len(votes)) * min(1, math.sqrt(n / SURE))
+    return model.languages[best], float(chance[best]), bool(chance[best] < 0.6), float(misfit)
 
 
-def predict_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``ambiguous``, judged from the whole text alone.
+def identify(model: LanguageModel, text: str | None) -> tuple[str, float, bool]:
+    """(language, score from 0 to 1, whether another language is nearly as likely) of one text."""
+    return _judge(model, text)[:3]
 
-    A text that is null or has no letter gets ``und`` with score 0.  Columns of these
-    names are replaced; equal texts get equal results.
-    """
+
+def _predict(df: DataFrame, model: LanguageModel, text: str) -> DataFrame:
+    """``predict_language`` with one more column, ``__misfit``."""
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang_pred: string, score: double, ambiguous: boolean>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, ambiguous: boolean, __misfit: double>")
     def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            found = [identify(shared.value, text) for text in batch.to_pylist()]
-            names, scores, doubts = zip(*found) if found else ((), (), ())
+            found = [_judge(shared.value, text) for text in batch.to_pylist()]
+            names, scores, doubts, misfits = zip(*found) if found else ((), (), (), ())
             yield pa.StructArray.from_arrays(
-                [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(doubts, pa.bool_())],
-                ["lang_pred", "score", "ambiguous"],
+                [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(doubts, pa.bool_()), pa.array(misfits, pa.float64())],
+                ["lang_pred", "score", "ambiguous", "__misfit"],
             )
 
     columns = [F.col(f"`{c}`") for c in df.columns if c not in ("lang_pred", "score", "ambiguous")]
     return df.select(*columns, judge(F.col(text)).alias("__judged")).select(*columns, "__judged.*")
 
 
+def predict_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``ambiguous``, judged from the whole text alone.
+
+    A text that is null or has no letter gets ``und`` with score 0.  Columns of these
+    names are replaced; equal texts get equal results.
+    """
+    return _predict(df, model, text).drop("__misfit")
+
+
+def misfit_limits(df: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang") -> dict[str, float]:
+    """By language, the misfit from which a text is in none that the model knows; infinite without labelled rows to tell.
+
+    ``df`` has rows that the model did not learn from.  A limit is three times what 99 of 100
+    texts of the language, or of all languages if that is more, stay below.
+    """
+    known = _predict(df.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")), model, "text").where("lang_pred = lang")
+    found = {r[0]: r[1] for r in known.rollup("lang_pred").agg(F.percentile_approx("__misfit", 0.99)).collect()}
+    common = found.get(None, math.inf)
+    return {x: max(LEAST_LOSS, 3 * common, 3 * found.get(x, 0)) for x in model.languages}
+
+
 def held_out(key: str = "doc_id") -> F.Column:
     """True for the quarter of all documents that no model learns from, chosen by a checksum of their id."""
     return F.crc32(F.col(key).cast("string")) % 4 == 2
@@ -131,6 +160,12 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the documents in a language that the corpus labels; texts without letters go."""
+    """Keep the documents in a language that the corpus labels; texts without letters go.
+
+    Other languages show by votes that fit no codeword, which takes two labelled languages
+    and a text of some length: one of a few words stays.
+    """
     model = train_language_model(docs.where(~held_out()))
-    return predict_language(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    limits = misfit_limits(docs.where(held_out()), model)
+    fits = [(F.col("lang_pred") == x) & (F.col("__misfit") <= limit) for x, limit in limits.items()]
+    return _predict(docs, model, "text").where(reduce(or_, fits, F.lit(False))).select(*docs.columns)

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 
@@ -70,3 +72,17 @@ def test_stage_keeps_texts_with_letters(spark, texts):
     kept = drop_unknown_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert kept.count() == (10 if "aaaa" in texts else 0)
+
+
+def test_stage_drops_languages_without_labels(spark):
+    """Made-up languages, each with syllables of its own; no row names the last one."""
+    rng = random.Random(3)
+    syllables = {"x": "ba de lo mi", "y": "tu ke so ra", "z": "fi gu na pe", None: "zho qua wyx vej"}
+
+    def words(lang, n):
+        return " ".join("".join(rng.choices(syllables[lang].split(), k=rng.randint(1, 4))) for _ in range(n))
+
+    rows = [(i, words(lang, rng.choice((30, 300))), lang) for i, lang in enumerate(["x", "y", "z"] * 60)]
+    rows += [(1000 + i, words("xyz"[i % 3], 200), None) for i in range(9)] + [(2000 + i, words(None, 200), None) for i in range(20)]
+    kept = drop_unknown_language(spark, spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, _ in rows if i < 2000]
