@@ -1,4 +1,4 @@
-"""Exact search for the k largest inner products with a cover tree over queries and data.
+"""Exact search for the k largest inner products with a tree of balls over queries and data.
 
 A few hundred pivots form the top of one tree for queries and data.  Below it, every
 bounded block of data has a tree of its own, whose nodes know their centre and the
@@ -47,7 +47,7 @@ class Node:
 
 
 def build_tree(points: np.ndarray, leaf: int, rows: np.ndarray | None = None) -> Node:
-    """A cover tree of the points; leaves hold up to ``leaf`` rows, or more if these are equal."""
+    """A ball tree of the points, centred on means; leaves hold up to ``leaf`` rows, or more if these are equal."""
     rows = np.arange(len(points)) if rows is None else rows
     own = points[rows]
     centre = own.mean(0)
