@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,14 +32,14 @@ def full_buckets(
             np.add.at(table, found, 1)
         for i, part in enumerate(table.reshape(-1, width)):
             if part.any():
-                yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "n": [np.minimum(part, least).astype(cell).tobytes()]})
+                yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "n": [zlib.compress(np.minimum(part, least).astype(cell), 1)]})
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 part = sums.setdefault(i, np.zeros(width, np.uint32))
-                part += np.frombuffer(n, cell)
+                part += np.frombuffer(zlib.decompress(n), cell)
                 np.minimum(part, least, out=part)
         for i, part in sums.items():
             yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "bits": [np.packbits(part >= least).tobytes()]})
