@@ -8,9 +8,22 @@ from pyspark.sql import functions as F
 from conveyor.functions.text import col_of
 
 
+END = "end of the text"
+
+
+def is_json_value(c: Column | str) -> Column:
+    """True when the text is exactly one JSON value, with nothing but white space around it; false for NULL.
+
+    Spark's parser ignores what follows a complete value.  So the text is parsed as the
+    first element of an array, and must be followed by the second.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), col_of(c), F.lit(f',"{END}"]')))
+    return F.coalesce(F.try_variant_get(array, "$[1]", "string") == END, F.lit(False))
+
+
 def is_json_object(c: Column | str) -> Column:
-    """True when the text is a JSON object, false for arrays, scalars and broken text, NULL stays false."""
-    return F.coalesce(F.json_object_keys(col_of(c)).isNotNull(), F.lit(False))
+    """True when the text is one JSON object, false for arrays, scalars, several values and broken text, NULL included."""
+    return F.coalesce(col_of(c).rlike(r"^[ \t\r\n]*\{"), F.lit(False)) & is_json_value(c)
 
 
 def parse_object(c: Column | str, schema: str) -> Column:

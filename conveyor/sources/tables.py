@@ -9,9 +9,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one Parquet table; Catalyst prunes columns and pushes filters into the scan.
 
     The tables hold UTC instants and every job computes days and hours in UTC,
-    so the session time zone is pinned to UTC here.
+    so the session time zone is pinned to UTC here.  JSON objects may repeat a key.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -82,3 +82,11 @@ def test_one_hot_key_over_many_chunks(spark):
     out = {r.id: r for r in sequence_neighbours(df, "k", [F.col("id")], "v", chunks=40, lookback=2).collect()}
     for i in range(300):
         assert (out[i].seq, out[i].prev_1, out[i].prev_2) == (i + 1, 2 * i - 2 if i else None, 2 * i - 4 if i > 1 else None)
+
+
+def test_only_one_json_object_counts_as_one(spark):
+    """Payloads made up for the test; a parser that stops after the first value would take most of them."""
+    good = ['{"a":1}', ' \t{"a":1}\r\n', '{"a":1,"a":2}', "{}", '{"a":[{"b":null}]}']
+    bad = ['{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1}x', "{'a':1}", '{"a":1', "[1]", "1", "null", "", "  ", '{"a":1}]', '{"a":1}],[{"b":2}', None]
+    df = spark.createDataFrame([(t, t in good) for t in good + bad], "t string, good boolean")
+    assert df.where(is_json_object("t") != F.col("good")).collect() == []
