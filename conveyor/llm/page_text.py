@@ -32,9 +32,12 @@ ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "m
 #: Elements that a new one of the given kind ends without a closing tag.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 UNFINISHED = re.compile(r"</?[A-Za-z][^>]*")
+#: Whole classes and ids of what is no part of the text: a name for it, with usual words for its place before and its form after.
 NAMES = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|cookies?|consent|"
-    r"notices?|newsletter|subscribe|popup|modal|comment\w*|respond|footer|related|share|sharing|social)(?![a-z])"
+    r"((site|page|main|top|left|right|bottom|post|article|header|footer|primary|secondary|global|mobile|user|reader|cookie|google|social|share)[-_])*"
+    r"(ads?|advert(isement|ising)?s?|sponsor(ed|s)?|promo(tion)?s?|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|cookies?|consent|notices?|"
+    r"newsletter|subscribe|popup|modal|comments?|respond|footer|related|share|sharing|social)"
+    r"([-_](area|banner|bar|block|body|box|button|buttons|container|content|form|icons|inner|item|items|links?|list|menu|notice|popup|posts?|section|signup|slot|text|thread|unit|widget|wrap|wrapper|\d+))*"
 )
 
 
@@ -45,6 +48,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool]] = []
         self.text: list[str] = []
+        self.articles = False
         self.open: list[tuple[str, str]] = []  # tag, and what its text is: "" open, "article", "header" of an article, or "dropped"
 
     @property
@@ -65,12 +69,13 @@ class _Lines(HTMLParser):
             return "header" if place == "article" else "dropped"
         if place == "header":
             return "article" if tag in HEADINGS else place
-        names = " ".join(v for k, v in attrs if k in ("class", "id") and v).lower()
+        names = " ".join(v for k, v in attrs if k in ("class", "id") and v).lower().split()
         if tag not in ("html", "body", "main", "article"):
-            if names and NAMES.search(names) or any(k == "role" and v in ROLES for k, v in attrs):
+            if any(map(NAMES.fullmatch, names)) or any(k == "role" and v in ROLES for k, v in attrs):
                 return "dropped"
         elif tag in ("article", "main"):
-            return "dropped" if names.startswith("comment") else "article"
+            follows, self.articles = self.articles, self.articles or tag == "article"
+            return "dropped" if follows and "comment" in names else "article"  # a first one is an editorial of that name
         return place
 
     def handle_starttag(self, tag, attrs):

@@ -1,3 +1,5 @@
+import pytest
+
 import html
 import itertools
 import random
@@ -69,3 +71,20 @@ def test_pages(spark, odd):
         blocks = [" ".join(html.unescape(re.sub("<[^>]*>", " ", x)).split()) for x in re.split(r"</?(?:p|h1)>", article[1])] if article else []
         assert r.text == "\n\n".join(filter(None, blocks))
         assert r.n_chars == len(r.text)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="commentary"><p>Kept</p></article>',
+        '<article class="comment"><p>Kept</p></article>',
+        '<article><div class="social-science">Kept</div></article>',
+        '<article><section id="related-work">Kept</section></article>',
+        '<article><p class="notice-period">Kept</p></article>',
+        '<article><p class="has-menu shared-text">Kept</p><div class="ad-slot">Buy</div><div class="wide site-banner">Buy</div></article>',
+        '<article><p>Kept</p></article><div id="comments"><p>First!</p></div><article class="comment"><p>Second!</p></article>',
+    ],
+)
+def test_whole_names_decide(page):
+    """Pages made up for the test."""
+    assert page_lines(page)[0] == ["Kept"]
