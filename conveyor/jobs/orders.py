@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from conveyor.operators.shaping import (
 from conveyor.operators.uuid import add_prefixed_uuid
 from conveyor.operators.windows import sequence_neighbours
 from conveyor.session import scratch_path
+from conveyor.sinks.buckets import store_in_buckets
 from conveyor.sinks.files import write_files
 from conveyor.sources.files import read_files
 from conveyor.sinks.stores import load_checked
@@ -250,6 +253,24 @@ def orders_enriched_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
     return o.join(u, o.user_id == u.uid, "inner").select("order_id", "user_id", "order_time", "amount", "account_name", "city", "age")
 
 
+def orders_accounts_stored_for_joins(spark: SparkSession, base_dir: str, buckets: int = 64) -> DataFrame:
+    """Orders with name and city of their account, from tables stored by account.
+
+    Both tables are shuffled once, when they are stored; this join and all later ones by
+    account read matching buckets side by side.  Orders without an account have NULLs.
+    """
+    name = uuid.uuid4().hex[:8]
+    users = read_table(spark, base_dir, "user_accounts").select("user_id", "user_name", "city")
+    accounts = store_in_buckets(users.withColumnsRenamed({"user_name": "account_name", "city": "account_city"}), f"accounts_by_id_{name}", "user_id", buckets)
+    stored = store_in_buckets(orders(spark, base_dir), f"orders_by_account_{name}", "user_id", buckets)
+    return stored.join(accounts, "user_id", "left").select("order_id", "user_id", "order_time", "amount", "account_name", "account_city")
+
+
+ORDERS_ACCOUNTS_STORED_SQL = """
+SELECT order_id, o.user_id, order_time, amount, u.user_name AS account_name, u.city AS account_city
+FROM shop_orders o LEFT JOIN user_accounts u ON u.user_id = o.user_id
+"""
+
 PRICE_BANDS = [("small", 0, 50), ("medium", 50, 500), ("large", 500, 5000), ("overlap", 400, 600)]
 
 
