@@ -28,7 +28,7 @@ VOCABULARY = "word_bpe_49k.json"
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACES, CONTROLS = re.compile(f"[{SPACE}]+"), re.compile(r"[\x1c-\x1f]")
 PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}" + SPACE + "]+")
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 NO_PAIR = 1 << 62
 
 
@@ -179,6 +179,13 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
         return file.read()
 
 
+def few_at_a_time(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Batches of 256 rows at most: the ids of a text take three times its room, so those of a usual batch fill hundreds of MB."""
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            yield batch.slice(start, 256)
+
+
 def bpe_encode(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     """Token ids of a text column, as arrays; a null text has none."""
     shared = spark.sparkContext.broadcast(vocabulary)
@@ -186,7 +193,7 @@ def bpe_encode(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load_bpe(shared.value)
-        for batch in texts:
+        for batch in few_at_a_time(texts):
             found = [bpe.encode(text) for text in batch.to_pylist()]
             offsets = np.cumsum([0, *(len(x) // 4 for x in found)])
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
@@ -219,7 +226,7 @@ def bpe_round_trip(df: DataFrame, vocabulary: str, text: str = "text") -> DataFr
     @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
     def digest(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load_bpe(shared.value)
-        for batch in texts:
+        for batch in few_at_a_time(texts):
             sizes, ids_sha, text_sha = [], [], []
             for value in batch.to_pylist():
                 ids = bpe.encode(value)
