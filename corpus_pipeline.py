@@ -8,6 +8,9 @@ read again, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from conveyor.llm.bpe import encode_documents
@@ -18,12 +21,26 @@ from conveyor.llm.simhash import drop_near_duplicates
 from conveyor.session import scratch_path
 from conveyor.sources.tables import read_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Whole texts go to Python 1,000 at a time: with Spark's usual 10,000 every worker would hold the room of several such batches."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return stage(spark, docs, base_dir)
+
+    return run_stage
+
+
 STAGES = [
-    ("quality classifier", keep_good_documents),
-    ("language ID", drop_unknown_language),
-    ("SimHash near-dedup", drop_near_duplicates),
-    ("mixing sources to target weights", mix_documents),
-    ("BPE encoding and decoding", encode_documents),
+    ("quality classifier", _in_small_batches(keep_good_documents)),
+    ("language ID", _in_small_batches(drop_unknown_language)),
+    ("SimHash near-dedup", _in_small_batches(drop_near_duplicates)),
+    ("mixing sources to target weights", _in_small_batches(mix_documents)),
+    ("BPE encoding and decoding", _in_small_batches(encode_documents)),
 ]
 
 
