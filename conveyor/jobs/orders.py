@@ -20,6 +20,7 @@ from conveyor.operators.uuid import add_prefixed_uuid
 from conveyor.operators.windows import sequence_neighbours
 from conveyor.session import scratch_path
 from conveyor.sinks.buckets import store_in_buckets
+from conveyor.sinks.cells import load_cells
 from conveyor.sinks.files import write_files
 from conveyor.sources.files import read_files
 from conveyor.sinks.stores import load_checked
@@ -226,9 +227,11 @@ def orders_json_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orders_wide_column_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cells of orders for a wide-column store: row key user_id + order_id, one cell per non-NULL value."""
+    """Load orders into a wide-column store in overwrite mode: row key user_id + order_id, one cell per non-NULL value; returns the stored cells."""
     src = orders(spark, base_dir).select("user_id", "order_id", *[c for c in ORDER_COLUMNS if c not in ("user_id", "order_id")])
-    return to_cells(src, ["user_id", "order_id"], "f")
+    table = f"order_cells_{uuid.uuid4().hex[:8]}"
+    load_cells(to_cells(src, ["user_id", "order_id"], "f"), table, scratch_path(spark, table), "overwrite")
+    return spark.table(table)
 
 
 def orders_add_prefixed_uuid(spark: SparkSession, base_dir: str, prefix: str = "so-") -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import re
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from conveyor.functions.udfs import register_function, register_table_function
 from conveyor.operators.sql_functions import register_replace_function, register_split_function
 from conveyor.plans.job import run_job
 from conveyor.session import scratch_path
+from conveyor.sinks.loads import read_loads
+from conveyor.sources.tables import read_table
 
 
 def _table_step(base_dir: str, table: str, name: str) -> dict:
@@ -169,7 +173,51 @@ def user_custom_step(spark: SparkSession, base_dir: str, plugin: str = "conveyor
     return run_job(spark, spec).last.select("order_id", "user_id", "amount", "is_large")
 
 
+#: Reads orders with one data source written in Python, found by its name, and loads them with another, found by import path.
+ORDER_LOAD = {
+    "source": [{"plugin": "Row_Ranges", "path": "${input}"}],
+    "transform": [
+        {"plugin": "filter", "condition": "${days}"},
+        {"plugin": "select", "expressions": ["order_id", "user_id", "order_time", "amount", "items"]},
+    ],
+    "sink": [{"plugin": "conveyor.sinks.loads:WholeLoads", "path": "${target}"}],
+}
+
+
+def custom_store_load_all_or_nothing(spark: SparkSession, base_dir: str, day: str = "20240316") -> DataFrame:
+    """What a store holds after a load of orders, after one that failed, and after that one's repetition.
+
+    The second load brings the orders from ``day`` on.  At first it is allowed no
+    rows, so the store refuses it when all have been written.
+    """
+    source, target = f"{base_dir.rstrip('/')}/shop_orders.parquet", scratch_path(spark, "whole-loads")
+    schema = read_table(spark, base_dir, "shop_orders").select("order_id", "user_id", "order_time", "amount", "items").schema
+
+    def load(days: str, **limits) -> None:
+        sink = {**ORDER_LOAD["sink"][0], **limits}
+        run_job(spark, {**ORDER_LOAD, "sink": [sink]}, {"input": source, "target": target, "days": days})
+
+    def held(state: str) -> DataFrame:
+        return read_loads(spark, target, schema).select(F.lit(state).alias("state"), "*")
+
+    load(f"bi_dt < '{day}'")
+    states = [held("first")]
+    try:
+        load(f"bi_dt >= '{day}'", most_rows=0)
+    except PySparkException as error:
+        logging.getLogger(__name__).warning("load refused: %s", error)
+    states.append(held("failed"))
+    load(f"bi_dt >= '{day}'")
+    states.append(held("repeated"))
+    return states[0].union(states[1]).union(states[2])
+
+
 # Reference SQL (DuckDB) for the jobs above.
+CUSTOM_STORE_LOAD_SQL = """
+SELECT s.state, order_id, user_id, order_time, amount, items
+FROM shop_orders JOIN (VALUES ('first'), ('failed'), ('repeated')) AS s(state) ON s.state = 'repeated' OR bi_dt < '20240316'
+"""
+
 CITY_DAY_ORDERS_SQL = "SELECT order_id, user_id, amount FROM shop_orders WHERE ship_city = 'shanghai' AND bi_dt = '20240305'"
 
 SQL_SCRIPT_MULTI_INSERT_SQL = """

@@ -19,6 +19,7 @@ from typing import Any, Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 
 
 class JobSpecError(ValueError):
@@ -45,6 +46,26 @@ def register_step(kind: str, name: str, run: Callable, required=(), defaults=Non
     _STEPS[(kind, name.lower())] = Step(kind, run, tuple(required), dict(defaults or {}))
 
 
+def _data_source_step(kind: str, source: type[DataSource]) -> Step:
+    """A step that reads from, or appends to, a data source written in Python; it gets the step's plain options as text."""
+
+    def run(spark: SparkSession, *args):
+        *rows, options = args
+        spark.dataSource.register(source)
+        plain = {k: str(v) for k, v in options.items() if isinstance(v, (str, int, float))}
+        if kind == "source":
+            return spark.read.format(source.name()).options(**plain).load()
+        return rows[0].write.format(source.name()).mode(options.get("save_mode", "append")).options(**plain).save()
+
+    return Step(kind, run)
+
+
+def register_data_source(source: type[DataSource]) -> None:
+    """Make a data source written in Python available to job specs under its own name, as source and sink."""
+    for kind in ("source", "sink"):
+        _STEPS[kind, source.name().lower()] = _data_source_step(kind, source)
+
+
 def _resolve(kind: str, name: str) -> Step | None:
     if not _STEPS:
         importlib.import_module("conveyor.plans.steps")
@@ -57,6 +78,8 @@ def _resolve(kind: str, name: str) -> Step | None:
             obj = getattr(importlib.import_module(module), attr)
         except (ImportError, AttributeError):
             return None
+        if isinstance(obj, type) and issubclass(obj, DataSource):
+            return _data_source_step(kind, obj)
         return Step(kind, obj)
     return None
 

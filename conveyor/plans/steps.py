@@ -10,12 +10,13 @@ from conveyor.operators.shaping import conform, route_shards
 from conveyor.operators.split import split_columns, split_map, split_struct
 from conveyor.operators.sql import sql_transform
 from conveyor.operators.uuid import add_prefixed_uuid
-from conveyor.plans.job import register_step
+from conveyor.plans.job import register_data_source, register_step
 from conveyor.sinks.catalog import insert_sql, save_table
 from conveyor.sinks.console import console_preview
 from conveyor.sinks.files import write_files
 from conveyor.sinks.keyed import write_keyed
 from conveyor.sources.files import read_files
+from conveyor.sources.row_ranges import RowRanges
 from conveyor.sources.tables import read_table
 
 
@@ -120,3 +121,4 @@ register_step("sink", "console", _console_sink)
 register_step("sink", "hive", _hive_sink)
 register_step("sink", "keyed_table", lambda spark, df, o: write_keyed(df, o["table"], o["keys"], o["path"]), ["table", "keys", "path"])
 register_step("sink", "memory", _memory_sink, ["name"])
+register_data_source(RowRanges)

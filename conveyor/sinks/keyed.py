@@ -27,10 +27,10 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def create_keyed_table(spark: SparkSession, table: str, df: DataFrame, root: str) -> None:
-    """Create a catalog table ``table`` whose versions live under ``root``."""
+def create_keyed_table(spark: SparkSession, table: str, df: DataFrame, root: str, options: dict | None = None) -> None:
+    """Create a catalog table ``table`` whose versions live under ``root``; ``options`` are those of the Parquet writer."""
     path = f"{root}/v-{uuid.uuid4().hex[:12]}"
-    df.write.mode("error").parquet(path)
+    df.write.mode("error").options(**(options or {})).parquet(path)
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
 
 
@@ -45,14 +45,14 @@ def _applied_loads(spark: SparkSession, table: str) -> list[str]:
         return []
 
 
-def replace_table(spark: SparkSession, table: str, merged: DataFrame, root: str, load_id: str | None = None) -> None:
+def replace_table(spark: SparkSession, table: str, merged: DataFrame, root: str, load_id: str | None = None, options: dict | None = None) -> None:
     """Write ``merged`` as a new version and switch the table to it in one catalog operation.
 
     The ids of applied loads, ``load_id`` included, move with the same switch.
     """
     loads = _applied_loads(spark, table) + ([load_id] if load_id else [])
     path = f"{root}/v-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("error").parquet(path)
+    merged.write.mode("error").options(**(options or {})).parquet(path)
     if loads:
         spark.createDataFrame([(i,) for i in loads], "load_id string").coalesce(1).write.parquet(f"{path}/{LOADS}")
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")

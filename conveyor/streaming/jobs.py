@@ -14,6 +14,7 @@ from conveyor.session import scratch_path
 from conveyor.sources.tables import read_table
 from conveyor.streaming import steps
 from conveyor.streaming.landing import land_slices
+from conveyor.streaming.paths import purchase_paths, state_on_disk
 from conveyor.streaming.run import final_per_key, micro_batch_job, run_to_files, run_updates
 from conveyor.streaming.sources import read_landed
 
@@ -149,6 +150,12 @@ def stream_purchase_order_match(spark: SparkSession, base_dir: str) -> DataFrame
     return spark.read.parquet(f"{out}/data")
 
 
+def stream_purchase_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases with the views and clicks that led to them; users who stay idle for a day are forgotten."""
+    with state_on_disk(spark):
+        return _appended(spark, base_dir, purchase_paths)
+
+
 def app_events_stream_enriched_resumable(spark: SparkSession, base_dir: str) -> DataFrame:
     """App events with their user; the stream stops after every slice and resumes from its checkpoint."""
     users = read_table(spark, base_dir, "user_accounts")
@@ -238,6 +245,20 @@ WITH e AS (
 SELECT msg_key, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end, count(*) AS events FROM n GROUP BY msg_key, session
 """
 
+STREAM_PURCHASE_PATHS_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT kafka_partition, msg_offset, msg_key, broker_ts,
+    CASE WHEN json_type(vj) = 'OBJECT' THEN lower(trim(json_extract_string(vj, '$.type'))) END AS kind
+  FROM {_OBJ_CTE} WHERE topic = 'app_events' AND msg_key IS NOT NULL
+), s AS (SELECT *, coalesce(broker_ts - lag(broker_ts) OVER w > INTERVAL 86400 SECOND, true) OR coalesce(lag(kind) OVER w = 'purchase', false) AS starts
+  FROM m WINDOW w AS (PARTITION BY msg_key ORDER BY broker_ts, kafka_partition, msg_offset)
+), n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY msg_key ORDER BY broker_ts, kafka_partition, msg_offset) AS part FROM s)
+SELECT max(kafka_partition) FILTER (kind = 'purchase') AS kafka_partition, max(msg_offset) FILTER (kind = 'purchase') AS msg_offset, msg_key,
+  max(broker_ts) FILTER (kind = 'purchase') AS purchased_at, count(*) FILTER (kind IN ('view', 'click')) AS touches,
+  min(broker_ts) FILTER (kind IN ('view', 'click')) AS first_touch_at
+FROM n GROUP BY msg_key, part HAVING bool_or(kind = 'purchase')
+"""
+
 ORDER_LINES_LOAD_SQL = r"""
 WITH t AS (SELECT DISTINCT kafka_partition, msg_offset, string_split(raw_message, ';') AS p FROM topic_messages
            WHERE topic = 'order_lines' AND raw_message IS NOT NULL),

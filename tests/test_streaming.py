@@ -14,6 +14,7 @@ ORACLES = [
     (J.stream_drop_redelivered, J.STREAM_DROP_REDELIVERED_SQL),
     (J.stream_user_sessions, J.STREAM_USER_SESSIONS_SQL),
     (J.order_lines_load_by_specification, J.ORDER_LINES_LOAD_SQL),
+    (J.stream_purchase_paths, J.STREAM_PURCHASE_PATHS_SQL),
     (J.stream_rate_limited_ingest, ALL),
     (J.stream_rolling_file_output, ALL),
 ]
