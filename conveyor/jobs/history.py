@@ -56,6 +56,34 @@ def account_period_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return totals.withColumnRenamed("user_id", "account_id")
 
 
+def account_daily_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts and their total balance by status at the end of each day that has changes.
+
+    An account counts with what changed since its last close: it leaves one status and enters
+    another.  These differences are summed up over the days, so accounts are not repeated for days without changes.
+    """
+    first, feed = _account_changes(spark, base_dir)
+    at = F.struct(F.col("changed_at").alias("at"), F.col("change_id").alias("id"))
+    rows = first.unionByName(feed).select(
+        "account_id", "changed_at", "change_id", "removed", F.when(F.col("removed"), at).alias("gone"),
+        *(F.when(~F.col("removed") & F.col(c).isNotNull(), F.struct(at.alias("moment"), F.col(c).alias("value"))).alias(c) for c in ("status", "balance")),
+    )
+    known = carry(rows, "account_id", ["changed_at", "change_id"], last=["gone", "status", "balance"])
+    status, balance = (F.when(F.col("gone").isNull() | (F.col(f"{c}.moment") > F.col("gone")), F.col(f"{c}.value")) for c in ("status", "balance"))
+    state = F.when(~F.col("removed"), F.struct(F.coalesce(F.lower(F.trim(status)), F.lit("unknown")).alias("status"), F.coalesce(balance, F.lit(0)).cast("decimal(28,2)").alias("balance")))
+    # Wrapped in an array, as an account that was removed has no state.
+    closes = known.groupBy("account_id", F.to_date("changed_at").alias("day")).agg(F.max_by(F.array(state), at).alias("now"))
+    closes = closes.withColumn("before", F.lag("now").over(Window.partitionBy("account_id").orderBy("day")))  # a row for each day at most
+    sides = [F.struct(F.lit(sign).alias("sign"), F.col(c)[0].alias("state")) for c, sign in (("now", 1), ("before", -1))]
+    moves = closes.select("day", F.explode(F.array(*sides)).alias("move"))
+    moves = moves.where("move.state is not null").groupBy("move.state.status", "day").agg(F.sum("move.sign").alias("accounts"), F.sum(F.col("move.sign") * F.col("move.state.balance")).alias("balance"))
+    by_day = Window.partitionBy("status").orderBy("day")
+    totals = moves.select("status", F.col("day").cast("timestamp").alias("since"), F.lead(F.col("day").cast("timestamp")).over(by_day).alias("until"),
+                          F.sum("accounts").over(by_day).alias("accounts"), F.sum("balance").over(by_day).cast("decimal(28,2)").alias("balance"))
+    days = feed.select(F.to_date("changed_at").cast("timestamp").alias("day")).distinct()
+    return range_join(days, totals.where("accounts > 0"), "day", "since", "until").select(F.to_date("day").alias("day"), "status", "accounts", "balance")
+
+
 def host_outage_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outages of each host, with the orders placed meanwhile and their revenue.
 
@@ -115,6 +143,25 @@ JOIN shop_orders o ON o.user_id = p.account_id AND o.order_time >= p.valid_from
 GROUP BY ALL
 """
 
+ACCOUNT_DAILY_CLOSE_SQL = """
+WITH changes AS (
+    SELECT account_id, updated_at AS moment, -1 AS id, false AS removed, status, balance FROM account_snapshot
+    UNION ALL
+    SELECT account_id, changed_at, change_id, upper(trim(op)) = 'D', status, balance FROM account_changes
+), lives AS (
+    SELECT *, sum(removed::INT) OVER (PARTITION BY account_id ORDER BY moment, id) AS life FROM changes
+), known AS (
+    SELECT account_id, moment, id, removed, last_value(status IGNORE NULLS) OVER w AS status, last_value(balance IGNORE NULLS) OVER w AS balance
+    FROM (SELECT * REPLACE (CASE WHEN NOT removed THEN status END AS status, CASE WHEN NOT removed THEN balance END AS balance) FROM lives)
+    WINDOW w AS (PARTITION BY account_id, life ORDER BY moment, id)
+), closes AS (
+    SELECT d.day, arg_max(k, (k.moment, k.id)) AS k
+    FROM (SELECT DISTINCT CAST(changed_at AS DATE) AS day FROM account_changes) d JOIN known k ON CAST(k.moment AS DATE) <= d.day GROUP BY d.day, k.account_id
+)
+SELECT day, coalesce(lower(trim(k.status)), 'unknown') AS status, count(*) AS accounts, coalesce(sum(k.balance), 0) AS balance
+FROM closes WHERE NOT k.removed GROUP BY ALL
+"""
+
 HOST_OUTAGE_ORDERS_SQL = """
 WITH states AS (
     SELECT host, ts_ms, bool_and(healthy) AS healthy FROM metric_points WHERE healthy IS NOT NULL GROUP BY ALL
