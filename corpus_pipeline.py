@@ -43,12 +43,15 @@ STAGES = [
     ("BPE encoding and decoding", _in_small_batches(encode_documents)),
 ]
 
+#: Bytes of texts that a task collects before it writes them; Parquet's usual 128 MB would take much of an executor's heap.
+ROW_GROUP = 16 << 20
+
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training corpus made from ``documents``: the kept rows with their token ids."""
     docs = read_table(spark, base_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = scratch_path(spark, f"corpus-{number}")
-        stage(spark, docs, base_dir).write.parquet(path)
+        stage(spark, docs, base_dir).write.option("parquet.block.size", ROW_GROUP).parquet(path)
         docs = spark.read.parquet(path)
     return docs
