@@ -25,11 +25,17 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _in_small_batches(stage: Stage) -> Stage:
-    """Whole texts go to Python 1,000 at a time: with Spark's usual 10,000 every worker would hold the room of several such batches."""
+    """Keep few whole texts in memory at a time.
+
+    They go to Python 1,000 at a time: with Spark's usual 10,000 every worker would hold the room
+    of several such batches.  And they are written in row groups of 16 MB, as a task
+    collects a whole group in the heap first, by default 128 MB.
+    """
 
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        spark.conf.set("parquet.block.size", str(16 << 20))
         return stage(spark, docs, base_dir)
 
     return run_stage
@@ -43,15 +49,11 @@ STAGES = [
     ("BPE encoding and decoding", _in_small_batches(encode_documents)),
 ]
 
-#: Bytes of texts that a task collects before it writes them; Parquet's usual 128 MB would take much of an executor's heap.
-ROW_GROUP = 16 << 20
-
-
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training corpus made from ``documents``: the kept rows with their token ids."""
     docs = read_table(spark, base_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = scratch_path(spark, f"corpus-{number}")
-        stage(spark, docs, base_dir).write.option("parquet.block.size", ROW_GROUP).parquet(path)
+        stage(spark, docs, base_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
