@@ -49,6 +49,7 @@ STAGES = [
     ("BPE encoding and decoding", _in_small_batches(encode_documents)),
 ]
 
+
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training corpus made from ``documents``: the kept rows with their token ids."""
     docs = read_table(spark, base_dir, "documents")
