@@ -61,3 +61,15 @@ def test_late_rows_are_left_out(spark, odd, many_files):
     assert kept and len({(r.window_start, r.event_type) for r in kept}) == len(kept)
     assert all(r.events <= every[r.window_start, r.event_type] for r in kept)
     assert 0.8 * sum(every.values()) < sum(r.events for r in kept) < sum(every.values())
+
+
+def test_purchases_meet_orders_of_their_hour_only(spark):
+    """Made-up rows of one busy user: the join must compare few pairs besides those that it returns."""
+    start = "timestamp'2024-03-01 00:00:00Z' + make_interval(0, 0, 0, 0, {}) AS {}"
+    payload = "to_json(named_struct('uid', 7, 'type', 'purchase', 'ts', date_format(t, \"yyyy-MM-dd'T'HH:mm:ss'Z'\"))) AS raw_message"
+    events = spark.range(500).selectExpr("id AS msg_offset", start.format("0, id, 0", "t")).selectExpr("'app_events' AS topic", "0 AS kafka_partition", "msg_offset", payload)
+    orders = spark.range(500).selectExpr("string(id) AS order_id", "7L AS user_id", start.format("0, id, 0", "order_time"), "1.5BD AS amount")
+    found = steps.purchase_order_matches(events, orders)
+    assert found.count() == sum(min(61, 500 - i) for i in range(500))  # an hour later is the last minute that counts
+    keys = next(line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line)
+    assert "event_slot" in keys and "order_slot" in keys
