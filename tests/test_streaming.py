@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from conveyor.streaming import jobs as J
 from conveyor.streaming import steps
+from conveyor.streaming.landing import land_lanes
 from tests.oracle import assert_matches, spark_rows
 
 ALL = "SELECT * FROM topic_messages"
@@ -73,3 +74,13 @@ def test_purchases_meet_orders_of_their_hour_only(spark):
     assert found.count() == sum(min(61, 500 - i) for i in range(500))  # an hour later is the last minute that counts
     keys = next(line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line)
     assert "event_slot" in keys and "order_slot" in keys
+
+
+def test_lanes_hold_every_row_once_in_small_files(spark, tmp_out):
+    lanes = land_lanes(spark.range(1000).toDF("n"), f"{tmp_out}/many", 100)
+    assert len(lanes) == min(10, spark.sparkContext.defaultParallelism) > 1
+    rows = [spark.read.parquet(lane).withColumn("file", F.input_file_name()) for lane in lanes]
+    assert sorted(r.n for lane in rows for r in lane.collect()) == list(range(1000))
+    assert max(r["count"] for lane in rows for r in lane.groupBy("file").count().collect()) <= 100
+    [only] = land_lanes(spark.range(0).toDF("n"), f"{tmp_out}/none", 100)
+    assert spark.read.parquet(only).count() == 0
